@@ -17,6 +17,7 @@ from weekcast.operators import allocation, cleaning, features, holidays, profili
 from weekcast.plans import series as panel
 from weekcast.plans.features import FEATURE_TABLE_COLUMNS, build_features as build_feature_table
 from weekcast.plans.tables import store
+from weekcast.session import materialize
 from weekcast.sources import holiday_pages, tables
 from weekcast.sources.order_lines import TYPED_COLUMNS, distinct_loads, quantity_map, typed_order_lines
 
@@ -178,11 +179,12 @@ def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_series_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weeks.align_series_end(weeks.weekly_demand(daily(spark, data_dir))).select(*SERIES_COLUMNS)
+    weekly = materialize(weeks.weekly_demand(daily(spark, data_dir)))
+    return weeks.align_series_end(weekly).select(*SERIES_COLUMNS)
 
 
 def min_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    aligned = weeks.align_series_end(weeks.weekly_demand(daily(spark, data_dir)))
+    aligned = weeks.align_series_end(materialize(weeks.weekly_demand(daily(spark, data_dir))))
     return weeks.min_history(aligned).select(*SERIES_COLUMNS)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.operators import cleaning, weeks
+from weekcast.session import materialize
 from weekcast.sources.order_lines import typed_order_lines
 
 
@@ -39,12 +40,17 @@ def daily_lines(raw: DataFrame) -> DataFrame:
 def weekly_panel(daily: DataFrame, params: SeriesParams = SeriesParams()) -> DataFrame:
     """Gap-free weekly series of products with enough history.
 
+    The weekly aggregate is materialized once: its largest week is a scalar
+    that every series needs, and reading it from the stored aggregate avoids
+    running the cleaning plan twice. The finished panel is materialized too,
+    because the feature steps read it several times.
+
     Columns: series keys, ``week_end``, ``order_demand`` and ``filled`` (the
     week had no order line).
     """
-    weekly = weeks.weekly_demand(daily, params.start)
+    weekly = materialize(weeks.weekly_demand(daily, params.start))
     aligned = weeks.align_series_end(weekly)
-    return weeks.min_history(aligned, params.min_weeks)
+    return materialize(weeks.min_history(aligned, params.min_weeks))
 
 
 def weekly_series(raw: DataFrame, params: SeriesParams = SeriesParams()) -> DataFrame:

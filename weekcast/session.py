@@ -71,3 +71,14 @@ def work_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``output_path(spark, 'tables', 'features')``."""
     return "/".join([work_dir(spark), "weekcast", *parts])
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the files.
+
+    Used where a result feeds several later steps (a scalar and the rows
+    themselves): the upstream plan runs once, lineage is cut, and a lost
+    executor recomputes from the stored files rather than from raw input.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
