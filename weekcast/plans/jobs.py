@@ -8,6 +8,8 @@ in ``weekcast.plans.forecast``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from weekcast.operators import allocation, cleaning, features, holidays, profili
 from weekcast.plans import series as panel
 from weekcast.plans.features import FEATURE_TABLE_COLUMNS, build_features as build_feature_table
 from weekcast.plans.tables import store
-from weekcast.session import materialize
+from weekcast.session import materialize, output_path
+from weekcast.sources.ingest import CurrentLineStore, FileIngest
 from weekcast.sources import holiday_pages, tables
 from weekcast.sources.order_lines import TYPED_COLUMNS, distinct_loads, quantity_map, typed_order_lines
 
@@ -74,9 +77,25 @@ def parse_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantity_map(raw_lines(spark, data_dir))
 
 
+def _store_root(spark: SparkSession, kind: str, data_dir: str) -> str:
+    """A store folder per input folder, so reruns on the same input resume."""
+    return output_path(spark, kind, re.sub(r"[^A-Za-z0-9]+", "_", data_dir.strip("/")))
+
+
 def upsert_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every order line."""
-    return panel.current_lines(raw_lines(spark, data_dir)).select(*TYPED_COLUMNS)
+    """The current version of every order line, kept in a store that is
+    merged file by file in arrival order (pending files only on a rerun)."""
+    store_ = CurrentLineStore(spark, _store_root(spark, "current_lines", data_dir))
+    store_.apply_files(raw_lines(spark, data_dir), tables.read_order_batches(spark, data_dir))
+    return store_.current().select(*TYPED_COLUMNS)
+
+
+def ingest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files loaded in arrival order into a clean table, invalid
+    loads set aside in a quarantine table with their reason."""
+    ingest = FileIngest(spark, _store_root(spark, "ingest", data_dir))
+    ingest.run(raw_lines(spark, data_dir), tables.read_order_batches(spark, data_dir))
+    return ingest.clean()
 
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -428,3 +428,10 @@ SQL_BY_QUERY["order_quality_report"] = _with(CURRENT_LINES, f"""
                                   order_date ORDER BY line_id) AS r FROM current_lines) WHERE r > 1) AS repeated_keys,
            (SELECT count(*) FROM order_lines WHERE regexp_matches(product_code, '\\s$')
                  OR regexp_matches(warehouse, '\\s$') OR regexp_matches(product_category, '\\s$')) AS trailing_blank_codes""")
+
+SQL_BY_QUERY["ingest_order_lines"] = _with(TYPED_LINES, """
+    SELECT t.* FROM (SELECT DISTINCT ON (line_id, batch_id) * FROM order_lines) o
+    JOIN typed t USING (line_id, batch_id)
+    WHERE o.product_code IS NOT NULL AND o.warehouse IS NOT NULL AND o.product_category IS NOT NULL
+      AND t.order_date IS NOT NULL AND t.order_demand IS NOT NULL AND t.order_demand >= 0
+    QUALIFY row_number() OVER (PARTITION BY line_id, batch_id) = 1""")
