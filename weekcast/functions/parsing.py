@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # Order days are written year/month/day, month and day with or without a
 # leading zero (2016/1/4, 2016/01/04).
 ORDER_DATE_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
-ORDER_DATE_FORMAT = "yyyy/M/d"
 
 # A quantity, once its parentheses are removed and blanks trimmed, is an
 # optionally negative run of decimal digits.
@@ -20,9 +19,19 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_order_date(text: Column | str) -> Column:
-    """Order day text to a date; null when missing or not a real calendar day."""
+    """Order day text to a date; null when missing or not a real calendar day.
+
+    The text is split into year, month and day and checked against the
+    calendar before ``make_date`` runs, so invalid days never go through a
+    failing date parse (which is far slower than arithmetic).
+    """
     text = _col(text)
-    return F.when(text.rlike(ORDER_DATE_PATTERN), F.try_to_date(text, ORDER_DATE_FORMAT))
+    parts = F.split(text, "/")
+    year, month, day = (parts[i].try_cast("int") for i in range(3))
+    first_of_month = F.make_date(year, month, F.lit(1))
+    plausible = text.rlike(ORDER_DATE_PATTERN) & (year >= 1) & month.between(1, 12) & (day >= 1)
+    return F.when(plausible, F.when(day <= F.dayofmonth(F.last_day(first_of_month)),
+                                    F.make_date(year, month, day)))
 
 
 def clean_quantity_text(text: Column | str) -> Column:

@@ -9,6 +9,7 @@ included, is saved and loaded with MLlib's own writer.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -28,8 +29,16 @@ def linear_pipeline(levels: list[str]) -> Pipeline:
 
 
 def fit_linear(rows: DataFrame, levels: list[str]) -> PipelineModel:
-    """Fit the pipeline on feature rows (``order_demand`` is the label)."""
-    return linear_pipeline(levels).fit(with_inputs(rows, levels))
+    """Fit the pipeline on feature rows (``order_demand`` is the label).
+
+    The scaler and the solver each pass over the rows, so the framed rows
+    are persisted for the duration of the fit.
+    """
+    framed = with_inputs(rows, levels).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return linear_pipeline(levels).fit(framed)
+    finally:
+        framed.unpersist()
 
 
 def predict(model: PipelineModel, rows: DataFrame, levels: list[str], floor: bool = True,

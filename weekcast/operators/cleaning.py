@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions.dates import date_parts
@@ -24,14 +24,13 @@ def current_lines(typed: DataFrame) -> DataFrame:
     The load with the latest ``loaded_at`` wins, then the highest
     ``batch_id``; copies of one load are identical, so they collapse. The
     chosen load's values are kept even when its date or quantity is null.
-    One shuffle on ``line_id``; the version choice is a max over a struct
-    whose first fields are the ordering keys.
+    Line ids are nearly unique, so map-side combining would not shrink the
+    data: one shuffle on ``line_id`` and one sort rank the versions.
     """
-    version = F.struct("loaded_at", "batch_id", *LINE_VALUES)
-    return (typed.groupBy("line_id")
-            .agg(F.max(version).alias("_v"))
-            .select("line_id", "_v.batch_id", "_v.product_code", "_v.warehouse",
-                    "_v.product_category", "_v.order_date", "_v.order_demand", "_v.loaded_at"))
+    newest = Window.partitionBy("line_id").orderBy(F.col("loaded_at").desc(), F.col("batch_id").desc())
+    return (typed.withColumn("_rank", F.row_number().over(newest))
+            .where(F.col("_rank") == 1)
+            .select("line_id", "batch_id", *LINE_VALUES, "loaded_at"))
 
 
 def drop_null_keys(lines: DataFrame) -> DataFrame:

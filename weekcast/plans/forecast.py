@@ -221,11 +221,9 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- the forecast -------------------------------------------------------------------
 
-def _forecast(spark: SparkSession, data_dir: str, write: bool = False) -> DataFrame:
-    raw = jobs.raw_lines(spark, data_dir)
-    daily_lines = panel.daily_lines(raw)
-    series = store(spark, panel.panel_columns(panel.weekly_panel(daily_lines)), "weekly_series_panel")
-    stats = jobs.product_week_stats(daily_lines)
+def _forecast(spark: SparkSession, data_dir: str, write: bool = False, with_daily: bool = False):
+    panel_rows, stats, daily_lines = panel.prepared_panel(jobs.raw_lines(spark, data_dir), keep_daily=with_daily)
+    series = panel.panel_columns(panel_rows)
     per_week = jobs.page_holidays_per_week(spark, data_dir)
     per_week = store(spark, per_week, "holidays_per_week")
     from weekcast.plans.features import build_features, periods
@@ -249,6 +247,8 @@ def _forecast(spark: SparkSession, data_dir: str, write: bool = False) -> DataFr
     result = recursive.recursive_forecast(state, model, levels, last, p["p_year"], p["p_week"], per_week)
     if write:
         result = store(spark, result, "forecast")
+    if with_daily:
+        return result, daily_lines
     return result
 
 
@@ -262,10 +262,11 @@ def run_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    forecast = _forecast(spark, data_dir, write=True)
-    weights = allocation.warehouse_weights(jobs.daily(spark, data_dir))
-    result = allocation.disaggregate_forecast(forecast, weights)
-    return store(spark, result, "forecast_by_warehouse")
+    forecast, daily_lines = _forecast(spark, data_dir, write=True, with_daily=True)
+    weights = allocation.warehouse_weights(daily_lines)
+    result = store(spark, allocation.disaggregate_forecast(forecast, weights), "forecast_by_warehouse")
+    daily_lines.unpersist()
+    return result
 
 
 

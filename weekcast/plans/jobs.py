@@ -59,10 +59,8 @@ def page_holidays_per_week(spark: SparkSession, data_dir: str,
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, computed from the raw inputs (not stored)."""
-    raw = raw_lines(spark, data_dir)
-    daily_lines = panel.daily_lines(raw)
-    series = panel.panel_columns(panel.weekly_panel(daily_lines))
-    return build_feature_table(series, product_week_stats(daily_lines), page_holidays_per_week(spark, data_dir))
+    series, stats, _ = panel.prepared_panel(raw_lines(spark, data_dir))
+    return build_feature_table(panel.panel_columns(series), stats, page_holidays_per_week(spark, data_dir))
 
 
 # ---- reading and cleaning order lines ----------------------------------
@@ -249,9 +247,8 @@ def period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _series_and_stats(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    daily_lines = daily(spark, data_dir)
-    series = panel.panel_columns(panel.weekly_panel(daily_lines))
-    return series, product_week_stats(daily_lines)
+    series, stats, _ = panel.prepared_panel(raw_lines(spark, data_dir))
+    return panel.panel_columns(series), stats
 
 
 def attach_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:

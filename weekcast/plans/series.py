@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,3 +61,23 @@ def weekly_series(raw: DataFrame, params: SeriesParams = SeriesParams()) -> Data
 def panel_columns(series: DataFrame) -> DataFrame:
     return series.select("product_code", "product_category", "week_end",
                          F.col("order_demand").cast("bigint").alias("order_demand"))
+
+
+def prepared_panel(raw: DataFrame, params: SeriesParams = SeriesParams(),
+                   keep_daily: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The weekly panel, the product-week statistics and the daily lines.
+
+    The daily lines feed both the panel and the statistics, so they are
+    persisted while both are materialized. With ``keep_daily`` they stay
+    persisted for a caller that needs them again (warehouse shares) and
+    unpersists them; otherwise they are released here.
+    """
+    from weekcast.operators.features import clipped_stats
+    from weekcast.functions.dates import week_end
+    daily = daily_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    series = weekly_panel(daily, params)
+    stats = materialize(clipped_stats(daily.withColumn("week_end", week_end("order_date")),
+                                      ["product_code", "week_end"]))
+    if not keep_daily:
+        daily.unpersist()
+    return series, stats, daily
