@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.functions.parsing import product_id
-from weekcast.ml import encoding, linear, scoring
+from weekcast.ml import encoding, linear, naive_bayes, scoring, search, svr, trees
 from weekcast.operators import allocation, features as feat, splits, weeks
-from weekcast.operators.weeks import SERIES
 from weekcast.plans import jobs, recursive
 from weekcast.plans import series as panel
-from weekcast.plans.features import FEATURE_TABLE_COLUMNS, future_features_isolated as isolated_features
-from weekcast.plans.tables import store, table_location, write_table
+from weekcast.plans.features import build_features
+from weekcast.plans.features import future_features_isolated as isolated_features
+from weekcast.plans.tables import store
 from weekcast.session import output_path
 
 log = logging.getLogger("weekcast")
@@ -97,7 +97,7 @@ def naive_baseline_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- linear model ---------------------------------------------------------------
 
-def _fit_report(model_rows: DataFrame, scored: DataFrame) -> DataFrame:
+def _fit_report(scored: DataFrame) -> DataFrame:
     return scored.select(*KEYS, F.col("order_demand").cast("double").alias("label"),
                          F.col("_prediction").alias("y_fit"))
 
@@ -107,7 +107,7 @@ def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = encoding.category_levels(split)
     model = linear.fit_linear(train, levels)
     linear.save_model(model, output_path(spark, "models", "linear_holdout"))
-    return _fit_report(train, linear.predict(model, train, levels, floor=False))
+    return _fit_report(linear.predict(model, train, levels, floor=False))
 
 
 def _holdout(spark: SparkSession, data_dir: str):
@@ -149,7 +149,7 @@ def _refit(spark: SparkSession, features: DataFrame):
 def refit_full(spark: SparkSession, data_dir: str) -> DataFrame:
     features = stored_features(spark, data_dir)
     levels, model, _ = _refit(spark, features)
-    return _fit_report(features, linear.predict(model, features, levels, floor=False))
+    return _fit_report(linear.predict(model, features, levels, floor=False))
 
 
 def _future_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,15 +208,13 @@ def backtest_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    from weekcast.ml.search import best_model
-    return best_model(_backtest_scores(spark, data_dir))
+    return search.best_model(_backtest_scores(spark, data_dir))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from weekcast.ml.search import validation_report as report
     scores = _backtest_scores(spark, data_dir).withColumn("candidate", F.lit(0)).withColumn(
         "params", F.create_map().cast("map<string,string>"))
-    return report(scores)
+    return search.validation_report(scores)
 
 
 # ---- the forecast -------------------------------------------------------------------
@@ -226,7 +224,6 @@ def _forecast(spark: SparkSession, data_dir: str, write: bool = False, with_dail
     series = panel.panel_columns(panel_rows)
     per_week = jobs.page_holidays_per_week(spark, data_dir)
     per_week = store(spark, per_week, "holidays_per_week")
-    from weekcast.plans.features import build_features, periods
     features = store(spark, build_features(series, stats, per_week), "features")
     if write:
         baseline = scoring.naive_baseline(features).first()
@@ -278,7 +275,6 @@ def _test_predictions(scored: DataFrame) -> DataFrame:
 
 def gaussian_nb_fit(spark: SparkSession, data_dir: str, var_smoothing: float = 1e-9) -> DataFrame:
     """Most probable demand value of each test row under Gaussian naive Bayes."""
-    from weekcast.ml import naive_bayes
     split, train, test = _train_test(spark, data_dir)
     levels = encoding.category_levels(split)
     return naive_bayes.fit_predict(train, test, levels, KEYS, var_smoothing)
@@ -287,7 +283,6 @@ def gaussian_nb_fit(spark: SparkSession, data_dir: str, var_smoothing: float = 1
 def svr_fit(spark: SparkSession, data_dir: str, C: float = 1.0, epsilon: float = 0.1,
             kernel: str = "rbf") -> DataFrame:
     """Test-year predictions of the epsilon-insensitive regression."""
-    from weekcast.ml import svr
     split, train, test = _train_test(spark, data_dir)
     levels = encoding.category_levels(split)
     model = svr.fit(train, levels, C=C, epsilon=epsilon, kernel=kernel)
@@ -297,7 +292,6 @@ def svr_fit(spark: SparkSession, data_dir: str, C: float = 1.0, epsilon: float =
 def tree_ensemble_fit(spark: SparkSession, data_dir: str, n_estimators: int = 10,
                       max_depth: int = 3) -> DataFrame:
     """Test-year predictions of the randomised tree ensemble."""
-    from weekcast.ml import trees
     split, train, test = _train_test(spark, data_dir)
     levels = encoding.category_levels(split)
     model = trees.fit_tree_ensemble(train, levels, n_estimators, max_depth)
@@ -306,7 +300,6 @@ def tree_ensemble_fit(spark: SparkSession, data_dir: str, n_estimators: int = 10
 
 def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-year predictions of gradient-boosted regression trees."""
-    from weekcast.ml import trees
     split, train, test = _train_test(spark, data_dir)
     levels = encoding.category_levels(split)
     model = trees.fit_boosted_trees(train, levels)
@@ -320,7 +313,6 @@ def random_search(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
     fit_seconds); the best model is refitted on all training rows and
     its test-year score is logged.
     """
-    from weekcast.ml import naive_bayes, search, svr, trees
     split, train, test = _train_test(spark, data_dir)
     levels = encoding.category_levels(split)
     train = train.persist()

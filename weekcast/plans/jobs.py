@@ -10,18 +10,21 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions.dates import week_end, week_end_compat
 from weekcast.functions.parsing import product_id as product_id_expr
+from weekcast.functions.stats import msle_terms
 from weekcast.operators import allocation, cleaning, features, holidays, profiling, weeks
 from weekcast.plans import series as panel
-from weekcast.plans.features import FEATURE_TABLE_COLUMNS, build_features as build_feature_table
-from weekcast.plans.tables import store
+from weekcast.plans.features import FEATURE_TABLE_COLUMNS, lag_features
+from weekcast.plans.features import build_features as build_feature_table
+from weekcast.plans.tables import store, table_location
 from weekcast.session import materialize, output_path
 from weekcast.sources.ingest import CurrentLineStore, FileIngest
 from weekcast.sources import holiday_pages, tables
+from weekcast.sources.feature_store import read_features, write_features
 from weekcast.sources.order_lines import TYPED_COLUMNS, distinct_loads, quantity_map, typed_order_lines
 
 SERIES_COLUMNS = ["product_code", "product_category", "week_end", "order_demand"]
@@ -219,7 +222,6 @@ def baseline_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong 'next week equals this week' is, per category."""
     lagged = features.demand_lags(series_frame(spark, data_dir), {"_prev": 1})
     prediction = F.coalesce(F.col("_prev"), F.lit(0.0))
-    from weekcast.functions.stats import msle_terms
     return lagged.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("weekly_rows"),
         F.sum("order_demand").cast("bigint").alias("total_demand"),
@@ -264,7 +266,6 @@ def seasonal_stat_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     series, stats = _series_and_stats(spark, data_dir)
-    from weekcast.plans.features import lag_features
     lagged = lag_features(series, stats)
     return features.fill_missing(lagged, features.LAG_FEATURES).select(*SERIES_COLUMNS, *features.LAG_FEATURES)
 
@@ -336,8 +337,6 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table to a folder and read it back with an explicit schema."""
-    from weekcast.sources.feature_store import read_features, write_features
-    from weekcast.plans.tables import table_location
     path = table_location(spark, "feature_table")
     write_features(feature_rows(spark, data_dir), path)
     return read_features(spark, path).select(*FEATURE_TABLE_COLUMNS)
@@ -353,7 +352,6 @@ def stand_in_forecast(series: DataFrame) -> DataFrame:
     """A forecast that repeats each series' last week for horizons 1 to 4."""
     future = weeks.future_weeks(series)
     last = F.first(F.when(F.col("horizon") == 0, F.col("order_demand")), ignorenulls=True)
-    from pyspark.sql import Window
     w = Window.partitionBy("product_code", "product_category")
     return (future.withColumn("y_pred", last.over(w).cast("double"))
             .where(F.col("horizon") >= 1)
