@@ -58,6 +58,23 @@ def seasonal_stat_lags(with_stats: DataFrame, rows: int = SEASON_ROWS) -> DataFr
     return with_stats.select("*", *lagged).drop(*STAT_COLUMNS)
 
 
+def stats_a_year_earlier(windowed: DataFrame, stats: DataFrame, rows: int = SEASON_ROWS,
+                         index: str = "_t") -> DataFrame:
+    """Attach the statistics of the row ``rows`` weeks back, without a second window.
+
+    The series are gap-free, so the row 52 rows back is the week 364 days
+    earlier whenever the row's index in its series (``index``, from 0) is
+    at least 52. The statistics are re-keyed 364 days later and joined on
+    (product, week); rows too early in their series get nulls.
+    """
+    shifted = stats.select("product_code", F.date_add("week_end", 7 * rows).alias("week_end"),
+                           *[F.col(src).alias(name) for name, src in STAT_LAGS.items()])
+    joined = windowed.join(shifted, ["product_code", "week_end"], "left")
+    early = F.col(index) < rows
+    return joined.select(*[c for c in joined.columns if c not in STAT_LAGS],
+                         *[F.when(~early, F.col(name)).alias(name) for name in STAT_LAGS])
+
+
 def _full_window_mean(value: str, frame: Window, size: int) -> Column:
     return F.when(F.count(value).over(frame) == size, F.avg(value).over(frame))
 

@@ -24,10 +24,24 @@ FEATURE_TABLE_COLUMNS = ["product_code", "product_category", "week_end", "order_
 FLOAT_FEATURES = FEATURE_COLUMNS[:-1]
 
 
+def windowed_series(series: DataFrame) -> DataFrame:
+    """One window pass per series: demand lags, the trailing seven-week mean
+    (``_trailing``) and the row's index in its series (``_t``)."""
+    w = feat.series_window()
+    trailing = w.rowsBetween(-feat.SMA_ROWS, -1)
+    return series.select(
+        *SERIES, "week_end", F.col("order_demand").cast("bigint").alias("order_demand"),
+        *[F.lag("order_demand", k).over(w).cast("double").alias(name) for name, k in feat.DEMAND_LAGS.items()],
+        F.when(F.count("order_demand").over(trailing) == feat.SMA_ROWS,
+               F.avg("order_demand").over(trailing)).alias("_trailing"),
+        (F.row_number().over(w) - 1).alias("_t"),
+    )
+
+
 def lag_features(series: DataFrame, stats: DataFrame) -> DataFrame:
     """Demand lags and last year's statistics of each series row (nulls kept)."""
-    lagged = feat.demand_lags(series)
-    return feat.seasonal_stat_lags(feat.attach_period_stats(lagged, stats))
+    windowed = windowed_series(series)
+    return feat.stats_a_year_earlier(windowed, stats).drop("_trailing", "_t")
 
 
 def build_features(series: DataFrame, stats: DataFrame, holidays_per_week: DataFrame) -> DataFrame:
@@ -35,11 +49,14 @@ def build_features(series: DataFrame, stats: DataFrame, holidays_per_week: DataF
 
     ``series`` is the weekly panel, ``stats`` the clipped statistics per
     product and week, ``holidays_per_week`` the day-off counts per week.
+    The panel is shuffled and sorted once: lags, the trailing mean and the
+    row index come from one window pass, the category trend is aggregated
+    from that same frame, and last year's statistics are joined by date.
     """
-    base = series.select(*SERIES, "week_end", F.col("order_demand").cast("bigint").alias("order_demand"))
-    with_lags = lag_features(base, stats)
-    cyclic = feat.cyclic_features(with_lags, *periods(base))
-    trend = feat.category_trend(base, align="trailing")
+    windowed = windowed_series(series)
+    trend = windowed.groupBy("product_category", "week_end").agg(F.avg("_trailing").alias("y_avg_sma"))
+    with_stats = feat.stats_a_year_earlier(windowed, stats).drop("_trailing", "_t")
+    cyclic = feat.cyclic_features(with_stats, *periods(series))
     with_trend = feat.attach_category_trend(cyclic, trend)
     with_holidays = attach_holidays(with_trend, holidays_per_week)
     filled = feat.fill_missing(with_holidays, FLOAT_FEATURES)
@@ -47,9 +64,9 @@ def build_features(series: DataFrame, stats: DataFrame, holidays_per_week: DataF
 
 
 def periods(series: DataFrame) -> tuple[Column, Column]:
-    """The cyclic periods of a weekly panel as scalar subqueries."""
-    p = feat.cyclic_periods(series)
-    return p.select("p_year").scalar(), p.select("p_week").scalar()
+    """The cyclic periods of a weekly panel from one scalar subquery."""
+    both = feat.cyclic_periods(series).select(F.struct("p_year", "p_week")).scalar()
+    return both["p_year"], both["p_week"]
 
 
 def future_features_isolated(future: DataFrame, history: DataFrame,
