@@ -21,7 +21,7 @@ from weekcast.plans import jobs, recursive
 from weekcast.plans import series as panel
 from weekcast.plans.features import build_features
 from weekcast.plans.features import future_features_isolated as isolated_features
-from weekcast.plans.tables import store
+from weekcast.plans.tables import run_location, store
 from weekcast.session import output_path
 
 log = logging.getLogger("weekcast")
@@ -106,7 +106,7 @@ def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     split, train, _ = _train_test(spark, data_dir)
     levels = encoding.category_levels(split)
     model = linear.fit_linear(train, levels)
-    linear.save_model(model, output_path(spark, "models", "linear_holdout"))
+    linear.save_model(model, run_location(spark, "linear_holdout"))
     return _fit_report(linear.predict(model, train, levels, floor=False))
 
 
@@ -137,11 +137,18 @@ def holdout_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("improvement", F.col("naive_msle") - F.col("linear_msle"))
 
 
-def _refit(spark: SparkSession, features: DataFrame):
+MODEL_FOLDER = "linear_full"
+
+
+def _refit(spark: SparkSession, features: DataFrame, path: str | None = None):
+    """Refit on train and test rows together and store the fitted pipeline.
+
+    Without ``path`` the model goes to a folder of its own run.
+    """
     levels = encoding.category_levels(features)
     everything = splits.union_splits(splits.holdout_split(features))
     model = linear.fit_linear(everything, levels)
-    path = output_path(spark, "models", "linear_full")
+    path = path or run_location(spark, MODEL_FOLDER)
     linear.save_model(model, path)
     return levels, model, path
 
@@ -172,7 +179,7 @@ def predict_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the refitted model, load it in a new session and score the future rows."""
     features = stored_features(spark, data_dir)
-    levels, _, path = _refit(spark, features)
+    levels, _, path = _refit(spark, features, output_path(spark, "models", MODEL_FOLDER))
     fresh = spark.newSession()
     loaded = linear.load_model(path)
     future = _future_rows(fresh, data_dir)
