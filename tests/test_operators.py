@@ -218,3 +218,17 @@ def test_cyclic_zero_period(spark):
     r = features.cyclic_features(df).first()
     assert (r.sin_year, r.cos_year) == (0.0, 0.0)
     assert r.sin_weekofyear == pytest.approx(math.sin(2 * math.pi))
+
+
+def test_duplicate_ranks_do_not_depend_on_range_width(spark):
+    from weekcast.operators.profiling import duplicate_rows
+    rows = [(i, "HOT", "W", "C", D(2016, 1, 4), 1) for i in range(1, 40)]
+    rows += [(100 + i, None, "W", "C", None, 2) for i in range(5)]
+    rows += [(200, "ONE", "W", "C", D(2016, 1, 4), 3)]
+    df = spark.createDataFrame(rows, "line_id bigint, product_code string, warehouse string, "
+                                     "product_category string, order_date date, order_demand bigint")
+    narrow = sorted(tuple(r) for r in duplicate_rows(df, bucket_ids=3).collect())
+    wide = sorted(tuple(r) for r in duplicate_rows(df, bucket_ids=1 << 20).collect())
+    assert narrow == wide
+    assert len(narrow) == 38 + 4
+    assert {r[6] for r in narrow if r[1] == "HOT"} == set(range(2, 40))

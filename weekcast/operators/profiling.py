@@ -73,19 +73,39 @@ def parenthesised_rows(raw: DataFrame) -> DataFrame:
         parse_quantity("order_demand").alias("order_demand"))
 
 
-def duplicate_rows(current: DataFrame) -> DataFrame:
+# Width of the line-id ranges that split a (product, warehouse, category,
+# day) group; no ranking window ever holds more lines than this.
+RANK_BUCKET_IDS = 1 << 16
+
+
+def duplicate_rows(current: DataFrame, bucket_ids: int = RANK_BUCKET_IDS) -> DataFrame:
     """Current lines ranked second or later within their (product, warehouse,
     category, day) group, ordered by ``line_id``; nulls compare equal.
 
-    Ranks come from a window per group key; each group holds the lines of
-    one product, warehouse and day, a size bounded by one day's orders.
+    One group may hold a large share of all lines, so a group is not ranked
+    in one task: lines are split by line-id range (``bucket_ids`` ids per
+    range, so at most that many lines), ranked within their range, and the
+    number of the group's lines in earlier ranges is added. Those offsets
+    come from one count per (group, range), a table far smaller than the
+    lines.
     """
+    bucket = F.floor(F.col("line_id") / F.lit(bucket_ids)).alias("_bucket")
+    lines = current.select("line_id", *DAILY_KEYS, "order_demand", bucket)
+    in_bucket = Window.partitionBy(*DAILY_KEYS, "_bucket").orderBy("line_id")
+    ranked = lines.withColumn("_r", F.row_number().over(in_bucket))
+    counts = lines.groupBy(*DAILY_KEYS, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     group = Window.partitionBy(*DAILY_KEYS)
-    ranked = current.select(
-        "line_id", *DAILY_KEYS, "order_demand",
-        F.row_number().over(group.orderBy("line_id")).cast("bigint").alias("occurrence"),
-        F.count(F.lit(1)).over(group).alias("group_lines"))
-    return ranked.where(F.col("occurrence") > 1)
+    offsets = counts.select(
+        *[F.col(k).alias(f"_k_{k}") for k in DAILY_KEYS], F.col("_bucket").alias("_k_bucket"),
+        F.coalesce(F.sum("_n").over(group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+        F.sum("_n").over(group).alias("group_lines"))
+    same = [ranked[k].eqNullSafe(offsets[f"_k_{k}"]) for k in DAILY_KEYS]
+    joined = ranked.join(offsets, same + [ranked["_bucket"] == offsets["_k_bucket"]])
+    result = joined.select("line_id", *DAILY_KEYS, "order_demand",
+                           (F.col("_before") + F.col("_r")).cast("bigint").alias("occurrence"),
+                           F.col("group_lines").cast("bigint").alias("group_lines"))
+    return result.where(F.col("occurrence") > 1)
 
 
 def late_arrivals(loads: DataFrame, late_days: int = LATE_DAYS,

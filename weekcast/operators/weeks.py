@@ -4,9 +4,9 @@ A series is a ``(product_code, product_category)`` pair; a product that
 appears under two categories forms two series. Each row is labelled by the
 Sunday ending its week (``week_end``).
 
-Partitioning: the weekly aggregate is hash-partitioned on ``product_code``
-once, which satisfies every later window (per series and per product), so
-gap filling, alignment and the history check run without further shuffles.
+Partitioning: gap filling hash-partitions the weekly rows on
+``product_code`` once, which satisfies every later window (per series and
+per product), so alignment and the history check need no further shuffle.
 The number of weekly rows of a product is bounded by the calendar, so a hot
 product does not make a hot partition here.
 """
@@ -43,8 +43,7 @@ def weekly_demand(daily: DataFrame, start: str | dt.date | None = SERIES_START)
         lo = start if isinstance(start, dt.date) else dt.date.fromisoformat(start)
         daily = daily.where(F.col("order_date") >= F.lit(lo))
     return (daily.groupBy(*SERIES, week_end("order_date").alias("week_end"))
-            .agg(F.sum("order_demand").alias("order_demand"))
-            .repartition("product_code"))
+            .agg(F.sum("order_demand").alias("order_demand")))
 
 
 def _pad(weekly: DataFrame, last_stop: Column) -> DataFrame:
@@ -56,7 +55,7 @@ def _pad(weekly: DataFrame, last_stop: Column) -> DataFrame:
     """
     nxt = F.lead("week_end").over(series_window())
     stop = F.coalesce(F.date_sub(nxt, 7), last_stop)
-    bounded = weekly.select(*SERIES, "week_end", "order_demand", stop.alias("_stop"))
+    bounded = weekly.repartition("product_code").select(*SERIES, "week_end", "order_demand", stop.alias("_stop"))
     exploded = bounded.select(*SERIES, "week_end", "order_demand",
                               F.explode(F.sequence("week_end", "_stop", one_week())).alias("_wk"))
     is_own = F.col("_wk") == F.col("week_end")
