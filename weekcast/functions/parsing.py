@@ -34,10 +34,15 @@ def parse_order_date(text: Column | str) -> Column:
                                     F.make_date(year, month, day)))
 
 
+# White space trimmed around a quantity: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def clean_quantity_text(text: Column | str) -> Column:
     """Remove every parenthesis and the surrounding white space."""
     stripped = F.translate(_col(text), "()", "")
-    return F.regexp_replace(stripped, r"^\s+|\s+$", "")
+    return F.btrim(stripped, F.lit(WHITE_SPACE))
 
 
 def parse_quantity(text: Column | str) -> Column:
