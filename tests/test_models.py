@@ -129,3 +129,39 @@ def test_extract_holidays_matches_html_parser(spark, sf0001):
             expected.append((country, int(year), name, kind, details, day))
     got = [tuple(r) for r in holiday_pages.extract_holidays(tables.read_holiday_pages(spark, sf0001)).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_recursive_forecast_matches_features_of_extended_history(spark, sf0001):
+    """Each horizon equals the model applied to the feature table built over
+    the history extended by the earlier weeks' predictions."""
+    from weekcast.plans import series as panel
+    from weekcast.plans.features import build_features
+    from weekcast.plans.recursive import initial_state, recursive_forecast
+    from weekcast.operators import features as feat
+
+    rows, stats, _ = panel.prepared_panel(jobs.raw_lines(spark, sf0001))
+    series = panel.panel_columns(rows).persist()
+    per_week = jobs.page_holidays_per_week(spark, sf0001).persist()
+    features = build_features(series, stats, per_week).persist()
+    levels, model, _ = forecast._refit(spark, features)
+    last = series.agg(F.max("week_end")).first()[0]
+    p = feat.cyclic_periods(series).first()
+    state = initial_state(feat.attach_period_stats(series, stats), F.lit(last))
+    got = {(r.product_code, r.product_category, r.horizon): r.y_pred
+           for r in recursive_forecast(state, model, levels, last, p["p_year"], p["p_week"], per_week).collect()}
+
+    keys = series.select("product_code", "product_category").distinct()
+    extended = series
+    for h in range(1, 5):
+        week = last + dt.timedelta(weeks=h)
+        placeholder = keys.select("*", F.lit(week).alias("week_end"), F.lit(0).cast("bigint").alias("order_demand"))
+        table = build_features(extended.unionByName(placeholder), stats, per_week,
+                               (F.lit(p["p_year"]), F.lit(p["p_week"])))
+        scored = linear.predict(model, table.where(F.col("week_end") == F.lit(week)), levels).collect()
+        assert sum(1 for r in scored if r.y_pred > 0 and r.y_pred != int(r.y_pred)) > len(scored) // 2
+        for r in scored:
+            assert got[(r.product_code, r.product_category, h)] == pytest.approx(r.y_pred, rel=1e-9, abs=1e-9)
+        fed = spark.createDataFrame(
+            [(r.product_code, r.product_category, week, r.y_pred) for r in scored],
+            "product_code string, product_category string, week_end date, order_demand double")
+        extended = extended.unionByName(fed.withColumn("order_demand", F.col("order_demand")))

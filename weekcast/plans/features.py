@@ -30,7 +30,7 @@ def windowed_series(series: DataFrame) -> DataFrame:
     w = feat.series_window()
     trailing = w.rowsBetween(-feat.SMA_ROWS, -1)
     return series.select(
-        *SERIES, "week_end", F.col("order_demand").cast("bigint").alias("order_demand"),
+        *SERIES, "week_end", "order_demand",
         *[F.lag("order_demand", k).over(w).cast("double").alias(name) for name, k in feat.DEMAND_LAGS.items()],
         F.when(F.count("order_demand").over(trailing) == feat.SMA_ROWS,
                F.avg("order_demand").over(trailing)).alias("_trailing"),
@@ -44,23 +44,26 @@ def lag_features(series: DataFrame, stats: DataFrame) -> DataFrame:
     return feat.stats_a_year_earlier(windowed, stats).drop("_trailing", "_t")
 
 
-def build_features(series: DataFrame, stats: DataFrame, holidays_per_week: DataFrame) -> DataFrame:
+def build_features(series: DataFrame, stats: DataFrame, holidays_per_week: DataFrame,
+                   cycle_periods: tuple[Column, Column] | None = None) -> DataFrame:
     """One feature row per weekly series row.
 
     ``series`` is the weekly panel, ``stats`` the clipped statistics per
     product and week, ``holidays_per_week`` the day-off counts per week.
-    The panel is shuffled and sorted once: lags, the trailing mean and the
+    ``cycle_periods`` overrides the cyclic periods (by default the panel's
+    own largest year digit and ISO week). The panel is shuffled and sorted once: lags, the trailing mean and the
     row index come from one window pass, the category trend is aggregated
     from that same frame, and last year's statistics are joined by date.
     """
     windowed = windowed_series(series)
     trend = windowed.groupBy("product_category", "week_end").agg(F.avg("_trailing").alias("y_avg_sma"))
     with_stats = feat.stats_a_year_earlier(windowed, stats).drop("_trailing", "_t")
-    cyclic = feat.cyclic_features(with_stats, *periods(series))
+    cyclic = feat.cyclic_features(with_stats, *(cycle_periods or periods(series)))
     with_trend = feat.attach_category_trend(cyclic, trend)
     with_holidays = attach_holidays(with_trend, holidays_per_week)
     filled = feat.fill_missing(with_holidays, FLOAT_FEATURES)
-    return filled.select(*FEATURE_TABLE_COLUMNS)
+    return filled.select(*SERIES, "week_end", F.col("order_demand").cast("bigint").alias("order_demand"),
+                         *FEATURE_COLUMNS)
 
 
 def periods(series: DataFrame) -> tuple[Column, Column]:
