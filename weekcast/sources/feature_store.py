@@ -18,11 +18,19 @@ FEATURE_TABLE_SCHEMA = T.StructType([
 ])
 
 
-def write_features(features: DataFrame, path: str) -> None:
-    """Write the feature table as Parquet; a rerun replaces the folder's content."""
-    features.select(*FEATURE_TABLE_SCHEMA.names).write.mode("overwrite").parquet(path)
+def write_features(features: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write the feature table as Parquet or headed CSV; a rerun replaces the
+    folder's content."""
+    writer = features.select(*FEATURE_TABLE_SCHEMA.names).write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    else:
+        writer.parquet(path)
 
 
-def read_features(spark: SparkSession, path: str) -> DataFrame:
+def read_features(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a stored feature table with its explicit schema."""
+    if fmt == "csv":
+        return (spark.read.schema(FEATURE_TABLE_SCHEMA).option("header", True)
+                .option("dateFormat", "yyyy-MM-dd").option("mode", "FAILFAST").csv(path))
     return spark.read.schema(FEATURE_TABLE_SCHEMA).parquet(path)
