@@ -232,3 +232,14 @@ def test_duplicate_ranks_do_not_depend_on_range_width(spark):
     assert narrow == wide
     assert len(narrow) == 38 + 4
     assert {r[6] for r in narrow if r[1] == "HOT"} == set(range(2, 40))
+
+
+def test_sample_rows_is_repeatable_across_partitionings(spark):
+    from weekcast.operators.profiling import sample_rows
+    rows = [(f"P{i % 7}", "W", "C", D(2016, 1, 1) + dt.timedelta(days=i), i) for i in range(200)]
+    df = spark.createDataFrame(rows, "product_code string, warehouse string, product_category string, "
+                                     "order_date date, order_demand bigint")
+    a = [tuple(r) for r in sample_rows(df.repartition(3), 4, seed=9).collect()]
+    b = [tuple(r) for r in sample_rows(df.repartition(11), 4, seed=9).collect()]
+    assert a == b and len(a) == 4
+    assert a != [tuple(r) for r in sample_rows(df, 4, seed=10).collect()]

@@ -53,6 +53,16 @@ def preview_rows(daily: DataFrame, n: int = 5) -> DataFrame:
         F.row_number().over(Window.orderBy(*DAILY_KEYS)).cast("int").alias("rank"), *ordered.columns)
 
 
+def sample_rows(daily: DataFrame, n: int = 1, seed: int = 0) -> DataFrame:
+    """``n`` rows picked by a seeded hash of their keys: a repeatable sample.
+
+    The same seed gives the same rows whatever the partitioning; only the
+    ``n`` smallest hashes travel to the final task.
+    """
+    order = F.xxhash64(F.lit(seed), *DAILY_KEYS)
+    return daily.withColumn("_h", order).orderBy("_h", *DAILY_KEYS).limit(n).drop("_h")
+
+
 def product_series(daily: DataFrame, products: list[str]) -> DataFrame:
     """All daily lines of the chosen products (codes match exactly)."""
     return daily.where(F.col("product_code").isin(products))
