@@ -233,7 +233,7 @@ def _forecast(spark: SparkSession, data_dir: str, write: bool = False, with_dail
     per_week = store(spark, per_week, "holidays_per_week")
     features = store(spark, build_features(series, stats, per_week), "features")
     if write:
-        baseline = scoring.naive_baseline(features).first()
+        baseline = store(spark, scoring.naive_baseline(features), "naive_baseline").first()
         log.info("naive baseline: n=%s msle=%s rmsle=%s", baseline["n"], baseline["msle"], baseline["rmsle"])
         split = splits.holdout_split(features)
         levels = encoding.category_levels(features)
