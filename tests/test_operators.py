@@ -243,3 +243,16 @@ def test_sample_rows_is_repeatable_across_partitionings(spark):
     b = [tuple(r) for r in sample_rows(df.repartition(11), 4, seed=9).collect()]
     assert a == b and len(a) == 4
     assert a != [tuple(r) for r in sample_rows(df, 4, seed=10).collect()]
+
+
+def test_category_scope_blocks_do_not_change_the_result(spark):
+    start = D(2016, 1, 3)
+    rows = []
+    for p, n in (("A", 9), ("B", 2), ("C", 1), ("D", 8), ("E", 3)):
+        rows += [(p, "C", start + dt.timedelta(weeks=i), (ord(p) * 7 + i * 3) % 23) for i in range(n)]
+    df = spark.createDataFrame(rows, "product_code string, product_category string, week_end date, order_demand bigint")
+    wide = {r.week_end: r.y_avg_sma for r in features.category_scope_trend(df).collect()}
+    for block in (4, 5, 7):
+        narrow = {r.week_end: r.y_avg_sma for r in features.category_scope_trend(df, block=block).collect()}
+        assert narrow.keys() == wide.keys()
+        assert all((narrow[k] is None and wide[k] is None) or narrow[k] == pytest.approx(wide[k]) for k in wide)

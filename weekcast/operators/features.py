@@ -114,7 +114,7 @@ def attach_category_trend(series: DataFrame, trend: DataFrame) -> DataFrame:
     return series.join(trend, ["product_category", "week_end"], "left")
 
 
-def category_scope_trend(series: DataFrame, half: int = 3) -> DataFrame:
+def category_scope_trend(series: DataFrame, half: int = 3, block: int = 1 << 16) -> DataFrame:
     """Rolling mean over a whole category that runs across product boundaries.
 
     Within a category all rows are ordered by (product, week) as one
@@ -125,8 +125,9 @@ def category_scope_trend(series: DataFrame, half: int = 3) -> DataFrame:
     Rows well inside their series get their window from the series alone.
     Only the ``2 * half`` rows at each end of a series can reach into a
     neighbour, so only those rows, positioned by the running row count of
-    the preceding series, are windowed over the category sequence; that
-    window holds a bounded number of rows per series, never whole series.
+    the preceding series, are windowed over the category sequence, in
+    blocks of ``block`` positions. The running row count is one row per
+    series, ordered by product within its category.
     """
     size = 2 * half + 1
     w = series_window()
@@ -144,9 +145,21 @@ def category_scope_trend(series: DataFrame, half: int = 3) -> DataFrame:
     edges = (rows.where((F.col("_t") < reach) | (F.col("_t") >= F.col("_n") - reach))
              .join(offsets, SERIES)
              .withColumn("_g", F.col("_offset") + F.col("_t")))
-    frame = Window.partitionBy("product_category").orderBy("_g").rangeBetween(-half, half)
-    boundary = (edges.withColumn("_edge", _full_window_mean("order_demand", frame, size))
-                .where((F.col("_t") < half) | (F.col("_t") >= F.col("_n") - half))
+    # The category sequence is cut into blocks of ``block`` positions; a row
+    # within ``half`` positions of a block edge is copied into the
+    # neighbouring block as context, so every window sees all its rows while
+    # no window partition holds more than one block.
+    start = F.col("_g") - F.pmod(F.col("_g"), F.lit(block))
+    own = F.floor(F.col("_g") / F.lit(block))
+    copies = F.array(
+        F.struct(own.alias("_block"), F.lit(True).alias("_own")),
+        F.when(F.col("_g") - start < half, F.struct((own - 1).alias("_block"), F.lit(False).alias("_own"))),
+        F.when(start + block - 1 - F.col("_g") < half,
+               F.struct((own + 1).alias("_block"), F.lit(False).alias("_own"))))
+    placed = edges.select("*", F.inline(F.filter(copies, lambda c: c.isNotNull())))
+    frame = Window.partitionBy("product_category", "_block").orderBy("_g").rangeBetween(-half, half)
+    boundary = (placed.withColumn("_edge", _full_window_mean("order_demand", frame, size))
+                .where(F.col("_own") & ((F.col("_t") < half) | (F.col("_t") >= F.col("_n") - half)))
                 .select(*SERIES, "week_end", F.col("_edge").alias("_value")))
     inner = (rows.where((F.col("_t") >= half) & (F.col("_t") < F.col("_n") - half))
              .select(*SERIES, "week_end", F.col("_inner").alias("_value")))
