@@ -256,3 +256,15 @@ def test_category_scope_blocks_do_not_change_the_result(spark):
         narrow = {r.week_end: r.y_avg_sma for r in features.category_scope_trend(df, block=block).collect()}
         assert narrow.keys() == wide.keys()
         assert all((narrow[k] is None and wide[k] is None) or narrow[k] == pytest.approx(wide[k]) for k in wide)
+
+
+def test_running_offsets_match_a_plain_cumulative_sum(spark):
+    from weekcast.operators.features import running_offsets
+    rows = [(g, f"p{i:03d}", (i * 7) % 5 + 1) for g in ("a", "b") for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, p string, n long")
+    got = {(r.g, r.p): r.o for r in running_offsets(df, "g", "p", "n", "o", parts=7).collect()}
+    expected, total = {}, {}
+    for g, p, n in sorted(rows):
+        expected[(g, p)] = total.get(g, 0)
+        total[g] = total.get(g, 0) + n
+    assert got == expected

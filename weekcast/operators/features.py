@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from weekcast.functions.stats import clipped_stats_aggs
 from weekcast.operators.weeks import SERIES, series_window
+from weekcast.session import materialize
 
 DEMAND_LAGS = {"y_lag_pre_oneweek": 1, "y_lag_pre_twoweek": 2, "y_lag_pre_year": 52}
 STAT_COLUMNS = ["median_weekofyear", "min_weekofyear", "max_weekofyear"]
@@ -114,6 +115,34 @@ def attach_category_trend(series: DataFrame, trend: DataFrame) -> DataFrame:
     return series.join(trend, ["product_category", "week_end"], "left")
 
 
+def running_offsets(df: DataFrame, group: str, order: str, size: str, name: str,
+                    parts: int | None = None) -> DataFrame:
+    """Per ``group``, the sum of ``size`` over the rows before each row in
+    ``order`` (0 for the first), without putting a whole group in one task.
+
+    Rows are range-partitioned on (group, order), so partitions follow the
+    order. Each partition sums its own rows; each partition's total per group
+    is then offset by the totals of the earlier partitions, a table of at
+    most one row per partition and group. The range partitioning is
+    materialized so both uses see the same partitions.
+    """
+    spark = df.sparkSession
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(parts, group, order)
+                         .withColumn("_pid", F.spark_partition_id()))
+    before = Window.unboundedPreceding
+    local = ranged.withColumn(
+        "_local", F.coalesce(F.sum(size).over(Window.partitionBy("_pid", group).orderBy(order)
+                                              .rowsBetween(before, -1)), F.lit(0)))
+    totals = ranged.groupBy("_pid", group).agg(F.sum(size).alias("_total"))
+    bases = totals.select("_pid", group, F.coalesce(
+        F.sum("_total").over(Window.partitionBy(group).orderBy("_pid").rowsBetween(before, -1)),
+        F.lit(0)).alias("_base"))
+    joined = local.join(bases, ["_pid", group])
+    return joined.select(*[c for c in df.columns if c != size],
+                         (F.col("_base") + F.col("_local")).alias(name))
+
+
 def category_scope_trend(series: DataFrame, half: int = 3, block: int = 1 << 16) -> DataFrame:
     """Rolling mean over a whole category that runs across product boundaries.
 
@@ -136,11 +165,7 @@ def category_scope_trend(series: DataFrame, half: int = 3, block: int = 1 << 16)
             .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*SERIES)))
             .withColumn("_inner", _full_window_mean("order_demand", w.rowsBetween(-half, half), size)))
     lengths = rows.groupBy(*SERIES).agg(F.max("_n").alias("_n"))
-    order = Window.partitionBy("product_category").orderBy("product_code")
-    offsets = lengths.select(
-        *SERIES,
-        (F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
-    offsets = offsets.fillna(0, subset=["_offset"])
+    offsets = running_offsets(lengths, "product_category", "product_code", "_n", "_offset")
     reach = 2 * half
     edges = (rows.where((F.col("_t") < reach) | (F.col("_t") >= F.col("_n") - reach))
              .join(offsets, SERIES)
