@@ -140,12 +140,13 @@ def holdout_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_FOLDER = "linear_full"
 
 
-def _refit(spark: SparkSession, features: DataFrame, path: str | None = None):
+def _refit(spark: SparkSession, features: DataFrame, path: str | None = None,
+           levels: list[str] | None = None):
     """Refit on train and test rows together and store the fitted pipeline.
 
     Without ``path`` the model goes to a folder of its own run.
     """
-    levels = encoding.category_levels(features)
+    levels = levels if levels is not None else encoding.category_levels(features)
     everything = splits.union_splits(splits.holdout_split(features))
     model = linear.fit_linear(everything, levels)
     path = path or run_location(spark, MODEL_FOLDER)
@@ -232,23 +233,23 @@ def _forecast(spark: SparkSession, data_dir: str, write: bool = False, with_dail
     per_week = jobs.page_holidays_per_week(spark, data_dir)
     per_week = store(spark, per_week, "holidays_per_week")
     features = store(spark, build_features(series, stats, per_week), "features")
+    levels = encoding.category_levels(features)
     if write:
         baseline = store(spark, scoring.naive_baseline(features), "naive_baseline").first()
         log.info("naive baseline: n=%s msle=%s rmsle=%s", baseline["n"], baseline["msle"], baseline["rmsle"])
         split = splits.holdout_split(features)
-        levels = encoding.category_levels(features)
         holdout_model = linear.fit_linear(split.where(F.col("split") == "train"), levels)
         scored = linear.predict(holdout_model, split.where(F.col("split") == "test"), levels).select(
             *KEYS, product_id("product_code").alias("product"),
             F.col("order_demand").cast("double").alias("y_true"), "y_pred")
         overall = scored.agg(F.avg(scoring.msle_terms("y_true", "y_pred"))).scalar()
         store(spark, scored.withColumn("error", overall), "holdout")
-    levels, model, _ = _refit(spark, features)
+    levels, model, _ = _refit(spark, features, levels=levels)
     with_stats = feat.attach_period_stats(series, stats)
-    last = series.agg(F.max("week_end")).first()[0]
-    p = feat.cyclic_periods(series).first()
-    state = recursive.initial_state(with_stats, F.lit(last)).checkpoint()
-    result = recursive.recursive_forecast(state, model, levels, last, p["p_year"], p["p_week"], per_week)
+    p = series.agg(F.max("week_end").alias("last"), F.max(F.year("week_end") % 10).alias("p_year"),
+                   F.max(F.weekofyear("week_end")).alias("p_week")).first()
+    state = recursive.initial_state(with_stats, F.lit(p["last"])).checkpoint()
+    result = recursive.recursive_forecast(state, model, levels, p["last"], p["p_year"], p["p_week"], per_week)
     if write:
         result = store(spark, result, "forecast")
     if with_daily:
