@@ -285,7 +285,8 @@ def gaussian_nb_fit(spark: SparkSession, data_dir: str, var_smoothing: float = 1
     """Most probable demand value of each test row under Gaussian naive Bayes."""
     split, train, test = _train_test(spark, data_dir)
     levels = encoding.category_levels(split)
-    return naive_bayes.fit_predict(train, test, levels, KEYS, var_smoothing)
+    return naive_bayes.fit_predict(train, test, levels, KEYS, run_location(spark, "naive_bayes_classes"),
+                                   var_smoothing)
 
 
 def svr_fit(spark: SparkSession, data_dir: str, C: float = 1.0, epsilon: float = 0.1,
@@ -327,8 +328,8 @@ def random_search(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
 
     def nb(rows, params):
         scale_rows, class_params = naive_bayes.fit(rows, levels, float(params["var_smoothing"]))
-        class_params = class_params.checkpoint()
-        return lambda val: val.join(naive_bayes.predict(val, levels, scale_rows, class_params, KEYS), KEYS)
+        path = naive_bayes.store_params(class_params, run_location(spark, "naive_bayes_classes"))
+        return lambda val: val.join(naive_bayes.predict(val, levels, scale_rows, path, KEYS), KEYS)
 
     def sv(rows, params):
         model = svr.fit(rows, levels, C=float(params["C"]), epsilon=float(params["epsilon"]),
