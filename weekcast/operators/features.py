@@ -111,8 +111,15 @@ def attach_category_trend(series: DataFrame, trend: DataFrame) -> DataFrame:
 
     The trend has one row per category and week, far fewer than the series
     rows; adaptive execution broadcasts it when its measured size allows.
+    The keys are compared null-safely (they are never null here), which
+    keeps the optimizer from adding a filter to the trend's input; when the
+    trend is aggregated from the same frame as the series rows, both then
+    share one shuffle of that frame.
     """
-    return series.join(trend, ["product_category", "week_end"], "left")
+    keys = ["product_category", "week_end"]
+    other = trend.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "y_avg_sma")
+    same = [series[k].eqNullSafe(other[f"_t_{k}"]) for k in keys]
+    return series.join(other, same, "left").drop(*[f"_t_{k}" for k in keys])
 
 
 def running_offsets(df: DataFrame, group: str, order: str, size: str, name: str,
