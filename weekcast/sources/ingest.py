@@ -155,13 +155,17 @@ class CurrentLineStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/version_log"
+        self._version: int | None = None
 
     def log(self) -> DataFrame:
         return _read_log(self.spark, self.log_path, VERSION_LOG_SCHEMA)
 
     def version(self) -> int:
-        latest = self.log().agg(F.max("version")).first()[0]
-        return int(latest) if latest is not None else 0
+        """The last committed snapshot, read from the log once per store object."""
+        if self._version is None:
+            latest = self.log().agg(F.max("version")).first()[0]
+            self._version = int(latest) if latest is not None else 0
+        return self._version
 
     def _snapshot_path(self, version: int) -> str:
         return f"{self.root}/snapshots/v{version:08d}"
@@ -180,6 +184,7 @@ class CurrentLineStore:
         now = _now()
         rows = [(version, int(b), now) for b in batch_ids]
         self.spark.createDataFrame(rows, VERSION_LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+        self._version = version
         return version
 
     def apply_files(self, raw: DataFrame, batches: DataFrame, files_per_step: int | None = None) -> int:
