@@ -268,3 +268,16 @@ def test_running_offsets_match_a_plain_cumulative_sum(spark):
         expected[(g, p)] = total.get(g, 0)
         total[g] = total.get(g, 0) + n
     assert got == expected
+
+
+def test_approx_distinct_counts_estimate_and_exact_small(spark):
+    from weekcast.operators.profiling import approx_distinct_counts
+    n = 20000
+    df = spark.range(n).select(
+        F.format_string("Product_%06d", F.col("id")).alias("product_code"),
+        F.format_string("Whse_%d", F.col("id") % 4).alias("warehouse"),
+        F.format_string("Category_%03d", F.col("id") % 97).alias("product_category"),
+        F.lit(D(2016, 1, 4)).alias("order_date"), F.lit(1).cast("bigint").alias("order_demand"))
+    r = approx_distinct_counts(df).first()
+    assert abs(r.n_products - n) <= 0.05 * n
+    assert (r.n_warehouses, r.n_categories, r.n_lines) == (4, 97, n)
