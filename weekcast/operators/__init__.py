@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame operators: cleaning, weekly series, features,
+holidays, warehouse allocation, splits and profiling."""
