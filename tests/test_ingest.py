@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from weekcast.operators.cleaning import current_lines
-from weekcast.sources.ingest import CurrentLineStore, FileIngest
+from weekcast.sources.ingest import REASONS, CurrentLineStore, FileIngest
 from weekcast.sources.order_lines import TYPED_COLUMNS, typed_order_lines
 from weekcast.sources.tables import ORDER_BATCHES_SCHEMA, ORDER_LINES_SCHEMA
 
@@ -70,6 +70,7 @@ def test_ingest_splits_valid_and_quarantined_loads(spark):
     assert ingest.run(raw, batches, files_per_step=1) == 2
     assert ingest.run(raw, batches) == 0
     reasons = {r.line_id: r.reason for r in ingest.quarantine().collect()}
+    assert set(reasons.values()) <= set(REASONS)
     assert reasons == {2: "missing_code", 3: "missing_date", 4: "bad_date", 5: "bad_quantity",
                        6: "negative_quantity"}
     clean = {(r.line_id, r.batch_id): r.order_demand for r in ingest.clean().collect()}
