@@ -5,26 +5,65 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination, language_id, mixing, near_copies, sharding
+from weekcast.llm import (
+    decontamination,
+    language_id,
+    licenses,
+    main_text,
+    mixing,
+    near_copies,
+    neighbours,
+    repeated_passages,
+    sharding,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _joined(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a training mix with flattened sources, languages and topics takes."""
     return mixing.mix_report(_table(spark, data_dir, "documents"))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License statements in every document: places of known phrases, and labels of phrases and notices."""
+    found = licenses.find_licenses(_table(spark, data_dir, "documents"))
+    phrases = F.transform("phrases", lambda p: p["label"])
+    places = F.transform("phrases", lambda p: p["first"])
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+                        F.array_max(places).alias("last_word"), _joined(phrases).alias("base_labels"),
+                        _joined(F.concat(phrases, "notices")).alias("labels"), "score")
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that stand in earlier ones."""
+    return repeated_passages.delete_repeated_passages(_table(spark, data_dir, "documents"))
+
+
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy class of every document."""
     return near_copies.near_copy_classes(_table(spark, data_dir, "documents")).select("doc_id", "class_id", "class_size")
 
 
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document also stands in the benchmark."""
     return decontamination.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
