@@ -1,6 +1,6 @@
 """Delete passages that stand earlier in the collection, by winnowing over lines.
 
-A text is cut into lines, and long lines at the ends of sentences. Each window
+A text is cut into lines, and at the ends of sentences. Each window
 of two neighbouring lines is stored under its smaller line hash, the
 fingerprint; a line of 30 words or more is a window of its own. So every
 repeated run of 30 words has a fingerprint. Windows that stand earlier too
@@ -16,74 +16,79 @@ from pyspark.sql import functions as F
 # Passages of 50 words are caught even if other text cuts into their first and last sentence.
 MIN_WORDS = 30
 
-# Just after a line break or the blank behind a sentence; nothing is lost in the cut.
-_CUT = r"(?<=\n)(?=[^\n])|(?<=[.!?] )"
+# Two code points that Unicode reserves for use inside programs; they mark where a text is cut.
+_MARK = "\ufdd0\ufdd1"
 
 
-def _pieces(text: Column) -> Column:
-    return F.split(text, _CUT)
+def _lines(text: Column) -> Column:
+    """The lines of a text, cut after sentences too; joined they give the text again."""
+    for end in ("\n", ". ", "! ", "? "):
+        text = F.replace(text, F.lit(end), F.lit(end + _MARK))
+    return F.split(text, _MARK)
 
 
-def _line(piece: Column) -> Column:
-    bare = F.btrim(F.lower(piece), F.lit(" \t\r\n"))
-    return F.struct(F.xxhash64(bare).alias("hash"),
-                    (F.length(bare) - F.length(F.replace(bare, F.lit(" "), F.lit(""))) + 1).alias("words"))
+def _bare(line: Column) -> Column:
+    return F.btrim(F.lower(line), F.lit(" \t\r\n"))
 
 
-def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """Each window under its fingerprint: (fingerprint, context, doc_id, copy, first, words).
+def _words(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
-    ``words`` holds the word counts of the window's one or two lines.
-    """
-    lines = docs.select("doc_id", "copy", F.transform(_pieces(F.col("text")), _line).alias("lines"))
-    pairs = F.transform("lines", lambda line, i: F.struct(
-        line.alias("line"), F.get("lines", i + 1).alias("following"), i.alias("first")))
-    rows = lines.select("doc_id", "copy", F.explode(pairs).alias("w")).select("doc_id", "copy", "w.*")
-    alone = F.col("line.words") >= min_words
-    here, there = F.col("line.hash"), F.col("following.hash")
-    pair = F.struct(F.least(here, there).alias("fingerprint"), F.xxhash64(here, there).alias("context"),
-                    F.array("line.words", "following.words").alias("words"))
-    single = F.struct(here.alias("fingerprint"), F.xxhash64(here).alias("context"), F.array("line.words").alias("words"))
-    windows = F.filter(F.array(F.when(there.isNotNull(), pair), F.when(alone, single)), lambda w: w.isNotNull())
-    return rows.select("doc_id", "copy", "first", F.explode(windows).alias("w")).select("doc_id", "copy", "first", "w.*")
+
+def _windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """Each window under its fingerprint: (fingerprint, context, doc_id, copy, first, last)."""
+    lines = docs.select("doc_id", "copy", F.transform(_lines(F.col("text")), _bare).alias("lines"))
+    lines = lines.select("*", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
+    pairs = F.transform(F.slice("hashes", 1, F.size("hashes") - 1), lambda h, i: F.struct(
+        F.least(h, F.get("hashes", i + 1)).alias("fingerprint"), F.hash(h, F.get("hashes", i + 1)).alias("context"),
+        i.alias("first"), (i + 1).alias("last")))
+    long = F.filter(F.transform("lines", lambda x, i: F.when(_words(x) >= min_words, i)), lambda i: i.isNotNull())
+    alone = F.transform(long, lambda i: F.struct(
+        F.get("hashes", i).alias("fingerprint"), F.hash(F.get("hashes", i)).alias("context"), i.alias("first"), i.alias("last")))
+    return lines.select("doc_id", "copy", F.inline(F.concat(pairs, alone)))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of lines to delete: (doc_id, copy, runs), with runs as (first, last, words) in order.
+    """Runs of lines that earlier documents hold: (doc_id, copy, runs), with runs as (first, last) in order.
 
-    ``copy`` is a hash of the text.
+    ``docs`` has doc_id, text and ``copy``, a hash of the text.
     """
     windows = _windows(docs, min_words)
     key = ["fingerprint", "context"]
-    spot = F.struct("doc_id", "copy", "first")
-    repeated = windows.groupBy(*key).agg(F.min(spot).alias("earliest"), F.max(spot).alias("latest")).where("earliest != latest")
-    later = windows.join(repeated.select(*key, "earliest"), key).where(spot != F.col("earliest"))
-    lines = later.select("doc_id", "copy", F.posexplode("words").alias("step", "words"), "first").select(
-        "doc_id", "copy", (F.col("first") + F.col("step")).alias("line"), "words").distinct()
+    earliest = windows.groupBy(*key).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    later = windows.join(earliest.where("earliest != latest"), key).where("doc_id > earliest")
+    lines = later.select("doc_id", "copy", F.explode(F.array("first", "last")).alias("line")).distinct()
     document = Window.partitionBy("doc_id", "copy")
     runs = (lines.withColumn("run", F.col("line") - F.row_number().over(document.orderBy("line")))
-            .groupBy("doc_id", "copy", "run").agg(F.min("line").alias("first"), F.max("line").alias("last"), F.sum("words").alias("words"))
-            .where(F.col("words") >= min_words))
-    return runs.groupBy("doc_id", "copy").agg(F.array_sort(F.collect_list(F.struct("first", "last", "words"))).alias("runs"))
+            .groupBy("doc_id", "copy", "run").agg(F.min("line").alias("first"), F.max("line").alias("last")))
+    return runs.groupBy("doc_id", "copy").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
 def delete_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Each document without the passages that came before: (doc_id, text, n_removed_words, removed).
 
-    The order is that of doc_id (null first), then of the places in a text. A run
-    of lines is deleted if every two neighbouring lines of it stand together
-    earlier, in this or another document, and it has at least ``min_words``
-    words; upper and lower case count as equal. All other characters stay.
-    ``removed`` lists the first and last line of each deleted run. A null text
-    counts as empty. Rows that repeat both id and text count as one document and
-    get the same result.
+    A run of lines is deleted if every two neighbouring lines of it stand together
+    in a document with a smaller id, and it has at least ``min_words`` words;
+    upper and lower case count as equal. All other characters stay. ``removed``
+    lists the first and last line of each deleted run. A null text counts as
+    empty. Documents without an id, and documents that share one, are not compared
+    with each other; the former come before all others. Every row stays.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("copy", F.xxhash64("text"))
-    runs = repeated_runs(docs, min_words).withColumnsRenamed({"doc_id": "run_id", "copy": "run_copy"})
-    joined = docs.join(runs, docs.doc_id.eqNullSafe(runs.run_id) & (docs["copy"] == runs.run_copy), "left")
-    kept = F.filter(_pieces(F.col("text")), lambda _, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))
-    return joined.select(
-        "doc_id", F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "")).alias("text"),
-        F.coalesce(F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["words"]), F.lit(0).cast("long")).alias("n_removed_words"),
-        F.coalesce(F.transform("runs", lambda r: F.struct(r["first"].alias("first"), r["last"].alias("last"))),
-                   F.array().cast("array<struct<first: int, last: int>>")).alias("removed"))
+    none = F.lit(-(1 << 63))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("copy", F.hash("text"))
+    runs = repeated_runs(docs.withColumn("doc_id", F.coalesce("doc_id", none)), min_words)
+    runs = runs.withColumnsRenamed({"doc_id": "run_id", "copy": "run_copy"})
+    joined = docs.join(runs, (F.coalesce(docs.doc_id, none) == runs.run_id) & (docs["copy"] == runs.run_copy), "left")
+    joined = joined.withColumn("lines", F.when(F.col("runs").isNotNull(), _lines(F.col("text"))))
+
+    def words(run: Column) -> Column:
+        lines = F.slice("lines", run["first"] + 1, run["last"] - run["first"] + 1)
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda n, line: n + _words(_bare(line)))
+
+    sized = joined.withColumn("removed", F.filter(F.transform("runs", lambda r: F.struct(
+        r["first"].alias("first"), r["last"].alias("last"), words(r).alias("words"))), lambda r: r["words"] >= min_words))
+    kept = F.filter("lines", lambda _, i: ~F.exists("removed", lambda r: i.between(r["first"], r["last"])))
+    return sized.select(
+        "doc_id", F.when(F.size("removed") > 0, F.array_join(kept, "")).otherwise(F.col("text")).alias("text"),
+        F.coalesce(F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["words"]), F.lit(0)).alias("n_removed_words"),
+        F.coalesce("removed", F.array().cast("array<struct<first: int, last: int, words: bigint>>")).alias("removed"))
