@@ -78,7 +78,7 @@ def _split(rows: DataFrame, widths: dict[str, float]) -> DataFrame:
 
 
 def _leaves(docs: DataFrame, shards: int) -> DataFrame:
-    rows = _metadata(docs).withColumn("node", F.lit(0)).withColumn("leaves", F.lit(shards))
+    rows = materialize(_metadata(docs).withColumn("node", F.lit(0)).withColumn("leaves", F.lit(shards)))
     widths = rows.agg(*((F.max(a) - F.min(a)).alias(a) for a in _AXES)).first().asDict()
     left = shards
     while left > 1:
