@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Order days are written year/month/day, month and day with or without a
 # leading zero (2016/1/4, 2016/01/04).
-ORDER_DATE_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+ORDER_DATE_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
 
 # A quantity, once its parentheses are removed and blanks trimmed, is an
 # optionally negative run of decimal digits.
@@ -27,7 +27,7 @@ def parse_order_date(text: Column | str) -> Column:
     """
     text = _col(text)
     parts = F.split(text, "/")
-    year, month, day = (parts[i].try_cast("int") for i in range(3))
+    year, month, day = (F.get(parts, F.lit(i)).try_cast("int") for i in range(3))
     first_of_month = F.make_date(year, month, F.lit(1))
     plausible = text.rlike(ORDER_DATE_PATTERN) & (year >= 1) & month.between(1, 12) & (day >= 1)
     return F.when(plausible, F.when(day <= F.dayofmonth(F.last_day(first_of_month)),

@@ -44,17 +44,22 @@ def one_hot(features: DataFrame, levels: list[str]) -> DataFrame:
     return features.select(*KEYS, arr.cast("array<int>").alias("category_indicators"))
 
 
-def input_names(levels: list[str]) -> list[str]:
-    """Names of the model inputs in order: features, product, indicators."""
+def input_labels(levels: list[str]) -> list[str]:
+    """Readable names of the model inputs in order: features, product, indicators."""
     return [*FEATURE_COLUMNS, "product", *indicator_names(levels)]
 
 
+def input_names(levels: list[str]) -> list[str]:
+    """Columns of the model inputs in the same order; a category may hold any characters, so indicators are numbered."""
+    return [*FEATURE_COLUMNS, "product", *(f"indicator_{i}" for i in range(len(kept_levels(levels))))]
+
+
 def with_inputs(features: DataFrame, levels: list[str]) -> DataFrame:
-    """Add ``product``, the indicator columns and the double ``label``."""
+    """Add ``product`` (0 for a code without a number), the indicator columns and the double ``label``."""
     return features.select(
         "*",
-        product_id("product_code").alias("product"),
-        *indicator_columns(levels),
+        F.coalesce(product_id("product_code"), F.lit(0)).alias("product"),
+        *(c.alias(f"indicator_{i}") for i, c in enumerate(indicator_columns(levels))),
         F.col("order_demand").cast("double").alias("label"),
     )
 
@@ -78,8 +83,8 @@ def scaling(train: DataFrame, levels: list[str]) -> DataFrame:
         x = F.col(f"`{name}`").cast("double")
         aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
     wide = framed.agg(*aggs)
-    pairs = F.array(*[F.struct(F.lit(name).alias("input"), F.col(f"m{i}").alias("mean"),
-                               F.col(f"s{i}").alias("std")) for i, name in enumerate(names)])
+    pairs = F.array(*[F.struct(F.lit(label).alias("input"), F.col(f"m{i}").alias("mean"),
+                               F.col(f"s{i}").alias("std")) for i, label in enumerate(input_labels(levels))])
     long = wide.select(F.inline(pairs))
     scale = F.when((F.col("std") == 0) | F.col("std").isNull(), F.lit(1.0)).otherwise(F.col("std"))
     return long.select("input", "mean", scale.alias("scale"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import time
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,7 +183,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     features = stored_features(spark, data_dir)
     levels, _, path = _refit(spark, features, output_path(spark, "models", MODEL_FOLDER))
     fresh = spark.newSession()
-    loaded = linear.load_model(path)
+    loaded = PipelineModel.read().session(fresh).load(path)
     future = _future_rows(fresh, data_dir)
     return linear.predict(loaded, future, levels).select(*KEYS, "horizon", "y_pred")
 
