@@ -62,7 +62,7 @@ def rake(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray],
     for _ in range(rounds):
         worst = 0.0
         for code, target in zip(codes, targets, strict=True):
-            now = np.bincount(code, weights, len(target))
+            now = np.bincount(code, weights, len(target)).astype(float)
             goal = np.where(now > 0, target, 0)
             factor = np.divide(goal / max(goal.sum(), 1e-300), now, out=np.ones_like(now), where=now > 0)
             worst = max(worst, float(np.abs(factor[now > 0] - 1).max(initial=0)))
