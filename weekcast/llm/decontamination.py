@@ -131,7 +131,7 @@ def _known_runs(words: Words, vocabulary: np.ndarray, least: int) -> Iterator[tu
         yield row, int(at - words.bounds[row]), ids[at:to]
 
 
-def _scan(model) -> Callable:
+def _scan(model, finish: Callable) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, automaton = model.value
         for batch in batches:
@@ -159,31 +159,35 @@ def _scan(model) -> Callable:
             kind = pa.struct([("spans", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
                               ("items", pa.list_(pa.string())), ("n_words", pa.int64())])
             yield pa.record_batch([*(batch.column(c) for c in kept), pa.array(found, kind)], names=[*kept, "found"])
-    return scan
+    return lambda batches: finish(scan(batches))
 
 
-def _item_blocks(items: DataFrame) -> Iterator[list]:
-    """The items, in blocks of about BLOCK_WORDS words at most, so that one always fits in memory."""
+def _item_blocks(items: DataFrame) -> Iterator[tuple[bool, list]]:
+    """The items, in blocks of about BLOCK_WORDS words at most, so that one always fits in memory.
+
+    Each block comes with whether it is the last one.
+    """
     sized = items.select("item_id", "text", F.size(words_of(F.col("text"))).alias("n")).where("n > 0")
     total = sized.agg(F.sum("n")).first()[0] or 0
     blocks = 1 + 2 * total // BLOCK_WORDS
     for block in range(blocks):
         mine = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
-        yield [(str(r.item_id), r.text) for r in sized.where(mine).select("item_id", "text").collect()]
+        yield block == blocks - 1, [(str(r.item_id), r.text) for r in sized.where(mine).select("item_id", "text").collect()]
 
 
-def find_passages(texts: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_passages(texts: DataFrame, items: DataFrame, window: int = WINDOW, finish: Callable = iter) -> DataFrame:
     """Add ``found`` to each row: hit word spans, ids of the items met and the number of words.
 
     ``texts`` has a text column, ``items`` item_id and text. A hit is any run of
     ``window`` item words, or a whole item of fewer. Null and empty texts have no
     words and no hits; items without words match nothing; items that share an id
     count as one. Every row stays, repeated ones too. A very large set of items
-    goes through in blocks, each stored before the next one starts.
+    goes through in blocks, each stored before the next one starts. ``finish``
+    maps the finished record batches in the same Python task.
     """
     spark = texts.sparkSession
     out = texts.withColumn("found", F.lit(None).cast(_FOUND))
-    for number, block in enumerate(_item_blocks(items)):
+    for number, (last, block) in enumerate(_item_blocks(items)):
         if number:
             out = materialize(out)
         hashed = [w.hashes[a:b] for w in hashed_words(pa.array([t for _, t in block], pa.string()))
@@ -192,7 +196,7 @@ def find_passages(texts: DataFrame, items: DataFrame, window: int = WINDOW) -> D
         automaton = SuffixAutomaton([(item, np.searchsorted(vocabulary, h).tolist())
                                      for (item, _), h in zip(block, hashed, strict=True)], window)
         model = spark.sparkContext.broadcast((vocabulary, automaton))
-        out = out.mapInArrow(_scan(model), out.schema)
+        out = out.mapInArrow(_scan(model, finish if last else iter), out.schema)
     return out
 
 
@@ -238,9 +242,8 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     the hit spans go, all other characters stay, and ``n_chars``, if there is
     such a column, gives the new length. Documents without hits stay as they are.
     """
-    found = find_passages(packed(docs), items, window)
+    found = find_passages(packed(docs), items, window, _cleaned)
     clean = found.where(_hit_words() <= F.col("found.n_words") * max_coverage)
-    clean = clean.mapInArrow(_cleaned, clean.schema)
     if "n_chars" in docs.columns:
         length = F.when(F.size("found.spans") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
         clean = clean.withColumn("rest", F.col("rest").withField("n_chars", length))

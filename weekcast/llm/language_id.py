@@ -27,6 +27,7 @@ MIN_SCORE = 0.04
 
 _LETTER_VECTORS = 4096
 _GROUP_CHARS = 200_000
+_GROUP_ROWS = 256
 _BLOCK = 8192
 
 
@@ -78,7 +79,7 @@ class Encoder:
         for i, text in enumerate(texts):
             group.append(self.trigrams(text or ""))
             size += len(group[-1])
-            if size >= _GROUP_CHARS or i == len(texts) - 1:
+            if size >= _GROUP_CHARS or len(group) == _GROUP_ROWS or i == len(texts) - 1:
                 bundle = self._bundle(group)
                 norms = np.linalg.norm(bundle, axis=1, keepdims=True)
                 yield bundle / np.maximum(norms, 1e-9)

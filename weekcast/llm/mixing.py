@@ -89,7 +89,9 @@ def _coded(docs: DataFrame, values: dict[str, list]) -> DataFrame:
     """Add the number of each dimension's value in ``values``, or -1 for all the rest."""
     for name, known in values.items():
         kind = docs.schema[name].dataType.simpleString()
-        table = docs.sparkSession.createDataFrame(list(enumerate(known)), f"`{name}_code` int, `{name}_value` {kind}")
+        table = docs.sparkSession.createDataFrame(
+            pa.table({f"{name}_code": pa.array(range(len(known)), pa.int32()), f"{name}_value": pa.array(known)}),
+            f"`{name}_code` int, `{name}_value` {kind}")
         docs = docs.join(F.broadcast(table), docs[name].eqNullSafe(table[f"{name}_value"]), "left").drop(f"{name}_value")
         docs = docs.withColumn(f"{name}_code", F.coalesce(f"{name}_code", F.lit(_REST)))
     return docs
@@ -122,7 +124,7 @@ def calibrate(docs: DataFrame, targets: dict[str, dict] | None = None, share: fl
     weights = rake(tokens, codes, goals)
     cells["probability"] = probabilities(tokens, weights, share)
     cells["weight"] = np.divide(weights * tokens.sum(), tokens, out=np.zeros_like(tokens), where=tokens > 0)
-    table = docs.sparkSession.createDataFrame(cells[[*keys, "weight", "probability"]], ", ".join(
+    table = docs.sparkSession.createDataFrame(pa.Table.from_pandas(cells[[*keys, "weight", "probability"]], preserve_index=False), ", ".join(
         [*(f"`{k}` int" for k in keys), "weight double", "probability double"]))
     return coded.join(F.broadcast(table), keys, "left").drop(*keys)
 
