@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from weekcast.operators.cleaning import current_lines
-from weekcast.sources.ingest import REASONS, CurrentLineStore, FileIngest
+from weekcast.sources.ingest import REASONS, CurrentLineStore, FileIngest, delivered_files
 from weekcast.sources.order_lines import TYPED_COLUMNS, typed_order_lines
 from weekcast.sources.tables import ORDER_BATCHES_SCHEMA, ORDER_LINES_SCHEMA
 
@@ -79,3 +79,26 @@ def test_ingest_splits_valid_and_quarantined_loads(spark):
     assert log == {10: (1, 5), 20: (1, 0), 30: (2, 0)}
     distinct_loads = raw.dropDuplicates(["line_id", "batch_id"]).count()
     assert ingest.clean().count() + ingest.quarantine().count() == distinct_loads
+
+
+def test_files_missing_from_the_manifest_are_loaded(spark):
+    raw, batches = _inputs(spark)
+    lost = raw.where("line_id = 7 and batch_id = 20").withColumns({"batch_id": F.lit(None).cast("long"), "line_id": F.lit(8).cast("long")})
+    raw, batches = raw.unionByName(lost), batches.where("batch_id != 20")
+    store = CurrentLineStore(spark, tempfile.mkdtemp(prefix="run-"))
+    assert store.apply_files(raw, batches, files_per_step=1) == 4
+    assert {r.line_id for r in store.current().collect()} == set(range(1, 9))
+    ingest = FileIngest(spark, tempfile.mkdtemp(prefix="run-"))
+    assert ingest.run(raw, batches) == 4 and ingest.run(raw, batches) == 0
+    assert {(7, 20), (8, None)} <= {(r.line_id, r.batch_id) for r in ingest.clean().collect()}
+
+
+def test_replaced_files_open_a_new_store(spark):
+    raw, batches = _inputs(spark)
+    root = tempfile.mkdtemp(prefix="run-")
+    FileIngest.for_files(spark, root, delivered_files(raw, batches)).run(raw, batches)
+    assert FileIngest.for_files(spark, root, delivered_files(raw, batches)).run(raw, batches) == 0
+    changed = raw.where("line_id != 7")
+    ingest = FileIngest.for_files(spark, root, delivered_files(changed, batches))
+    ingest.run(changed, batches)
+    assert {r.line_id for r in ingest.clean().collect()} == {1}

@@ -22,7 +22,7 @@ from weekcast.plans.features import FEATURE_TABLE_COLUMNS, lag_features
 from weekcast.plans.features import build_features as build_feature_table
 from weekcast.plans.tables import store, table_location
 from weekcast.session import materialize, output_path
-from weekcast.sources.ingest import CurrentLineStore, FileIngest
+from weekcast.sources.ingest import CurrentLineStore, FileIngest, delivered_files
 from weekcast.sources import holiday_pages, tables
 from weekcast.sources.feature_store import read_features, write_features
 from weekcast.sources.order_lines import TYPED_COLUMNS, distinct_loads, quantity_map, typed_order_lines
@@ -86,16 +86,19 @@ def _store_root(spark: SparkSession, kind: str, data_dir: str) -> str:
 def upsert_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every order line, kept in a store that is
     merged file by file in arrival order (pending files only on a rerun)."""
-    store_ = CurrentLineStore(spark, _store_root(spark, "current_lines", data_dir))
-    store_.apply_files(raw_lines(spark, data_dir), tables.read_order_batches(spark, data_dir))
+    raw, batches = raw_lines(spark, data_dir), tables.read_order_batches(spark, data_dir)
+    files = delivered_files(typed_order_lines(raw).select(*TYPED_COLUMNS), batches)
+    store_ = CurrentLineStore.for_files(spark, _store_root(spark, "current_lines", data_dir), files)
+    store_.apply_files(raw, batches)
     return store_.current().select(*TYPED_COLUMNS)
 
 
 def ingest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files loaded in arrival order into a clean table, invalid
     loads set aside in a quarantine table with their reason."""
-    ingest = FileIngest(spark, _store_root(spark, "ingest", data_dir))
-    ingest.run(raw_lines(spark, data_dir), tables.read_order_batches(spark, data_dir))
+    raw, batches = raw_lines(spark, data_dir), tables.read_order_batches(spark, data_dir)
+    ingest = FileIngest.for_files(spark, _store_root(spark, "ingest", data_dir), delivered_files(raw, batches))
+    ingest.run(raw, batches)
     return ingest.clean()
 
 

@@ -17,6 +17,11 @@ Two folder-backed stores, both restartable and idempotent:
     Because the version choice is a maximum, merging files one at a time or
     several at once gives the same table, and replaying a file changes
     nothing.
+
+The files to load are those that the order lines name; the manifest only gives
+their order. Both logs keep each file's row count and checksum. If a logged file
+is gone or has other content, ``for_files`` opens a new store below the same
+folder, because the old one holds lines that no longer exist.
 """
 
 from __future__ import annotations
@@ -35,6 +40,8 @@ REASONS = ["missing_code", "missing_date", "bad_date", "bad_quantity", "negative
 
 FILE_LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("checksum", T.LongType()),
     T.StructField("arrived_at", T.TimestampType()),
     T.StructField("valid_loads", T.LongType()),
     T.StructField("quarantined_loads", T.LongType()),
@@ -44,6 +51,8 @@ FILE_LOG_SCHEMA = T.StructType([
 VERSION_LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("checksum", T.LongType()),
     T.StructField("applied_at", T.TimestampType()),
 ])
 
@@ -78,37 +87,90 @@ def invalid_reason():
             .when(quantity < 0, "negative_quantity"))
 
 
-def pending_files(batches: DataFrame, done: DataFrame) -> list:
+def delivered_files(lines: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every file with its content: (batch_id, n_rows, checksum, arrived_at).
+
+    A file that the manifest lacks arrived when its first line was loaded; a
+    listed file without lines has 0 rows. Lines without a file id form one file.
+    """
+    found = lines.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(F.hash(*lines.columns).cast("long")).alias("checksum"),
+        F.min("loaded_at").alias("_loaded"))
+    listed = batches.where("batch_id is not null").groupBy("batch_id").agg(F.min("arrived_at").alias("_arrived"))
+    return found.join(listed, "batch_id", "full").select(
+        "batch_id", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.coalesce("checksum", F.lit(0)).alias("checksum"),
+        F.coalesce("_arrived", "_loaded").alias("arrived_at"))
+
+
+def _missing(files: DataFrame, others: DataFrame) -> DataFrame:
+    """The files that ``others`` lacks or has with other content."""
+    same = (files.batch_id.eqNullSafe(others.batch_id) & (files.n_rows == others.n_rows)
+            & (files.checksum == others.checksum))
+    return files.join(others, same, "left_anti")
+
+
+def pending_files(files: DataFrame, done: DataFrame) -> list:
     """Files not yet logged as done, in arrival order (then by id)."""
-    todo = batches.join(done.select("batch_id"), "batch_id", "left_anti")
-    return todo.select("batch_id", "arrived_at").orderBy("arrived_at", "batch_id").collect()
+    return _missing(files, done.select("batch_id", "n_rows", "checksum")).orderBy("arrived_at", "batch_id").collect()
 
 
-class FileIngest:
-    """Clean and quarantine tables fed file by file, in arrival order."""
+def of_files(lines: DataFrame, ids: list) -> DataFrame:
+    """The lines of the given files; None stands for lines without a file id."""
+    wanted = F.col("batch_id").isin([i for i in ids if i is not None])
+    return lines.where(wanted | F.col("batch_id").isNull() if None in ids else wanted)
+
+
+class _LoggedStore:
+    """A folder whose log lists the files it holds."""
+
+    LOG, LOG_SCHEMA = "", T.StructType()
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.clean_path = f"{self.root}/clean"
-        self.quarantine_path = f"{self.root}/quarantine"
-        self.log_path = f"{self.root}/file_log"
+        self.log_path = f"{self.root}/{self.LOG}"
+
+    @classmethod
+    def for_files(cls, spark: SparkSession, root: str, files: DataFrame):
+        """The store below ``root`` whose logged files are all among ``files``, or a new one."""
+        number = 0
+        while True:
+            store = cls(spark, f"{root}/{number}")
+            if _missing(store.log().select("batch_id", "n_rows", "checksum"), files).isEmpty():
+                return store
+            number += 1
 
     def log(self) -> DataFrame:
-        return _read_log(self.spark, self.log_path, FILE_LOG_SCHEMA)
+        return _read_log(self.spark, self.log_path, self.LOG_SCHEMA)
+
+
+class FileIngest(_LoggedStore):
+    """Clean and quarantine tables fed file by file, in arrival order."""
+
+    LOG, LOG_SCHEMA = "file_log", FILE_LOG_SCHEMA
 
-    def run(self, raw: DataFrame, batches: DataFrame, files_per_step: int = 8,
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.clean_path = f"{self.root}/clean"
+        self.quarantine_path = f"{self.root}/quarantine"
+
+    def run(self, raw: DataFrame, batches: DataFrame, files_per_step: int | None = None,
             max_files: int | None = None) -> int:
-        """Load pending files in arrival order; returns the number loaded."""
-        pending = pending_files(batches, self.log())
+        """Load pending files in arrival order; returns the number loaded.
+
+        All of them are loaded in one pass over ``raw``, unless ``files_per_step``
+        asks for smaller steps.
+        """
+        pending = pending_files(delivered_files(raw, batches), self.log())
         if max_files is not None:
             pending = pending[:max_files]
-        for start in range(0, len(pending), files_per_step):
-            self._load([r["batch_id"] for r in pending[start:start + files_per_step]], raw, pending)
+        step = files_per_step or max(len(pending), 1)
+        for start in range(0, len(pending), step):
+            self._load(pending[start:start + step], raw)
         return len(pending)
 
-    def _load(self, ids: list[int], raw: DataFrame, pending: list) -> None:
-        loads = raw.where(F.col("batch_id").isin(ids)).dropDuplicates(["line_id", "batch_id"])
+    def _load(self, files: list, raw: DataFrame) -> None:
+        loads = of_files(raw, [f["batch_id"] for f in files]).dropDuplicates(["line_id", "batch_id"])
         labelled = loads.withColumn("reason", invalid_reason()).persist()
         clean = typed_order_lines(labelled.where(F.col("reason").isNull())).select(*TYPED_COLUMNS)
         quarantine = labelled.where(F.col("reason").isNotNull()).select(
@@ -121,10 +183,8 @@ class FileIngest:
         counts = {r["batch_id"]: r for r in labelled.groupBy("batch_id").agg(
             F.count_if(F.col("reason").isNull()).alias("valid"),
             F.count_if(F.col("reason").isNotNull()).alias("bad")).collect()}
-        arrived = {r["batch_id"]: r["arrived_at"] for r in pending}
         now = _now()
-        rows = [(b, arrived[b], counts[b]["valid"] if b in counts else 0,
-                 counts[b]["bad"] if b in counts else 0, now) for b in ids]
+        rows = [(*f, *(counts[f["batch_id"]][1:] if f["batch_id"] in counts else (0, 0)), now) for f in files]
         self.spark.createDataFrame(rows, FILE_LOG_SCHEMA).write.mode("append").parquet(self.log_path)
         labelled.unpersist()
 
@@ -148,18 +208,15 @@ def _typed_schema() -> T.StructType:
     ])
 
 
-class CurrentLineStore:
+class CurrentLineStore(_LoggedStore):
     """The current version of every order line, merged file by file."""
 
+    LOG, LOG_SCHEMA = "version_log", VERSION_LOG_SCHEMA
+
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/version_log"
+        super().__init__(spark, root)
         self._version: int | None = None
 
-    def log(self) -> DataFrame:
-        return _read_log(self.spark, self.log_path, VERSION_LOG_SCHEMA)
-
     def version(self) -> int:
         """The last committed snapshot, read from the log once per store object."""
         if self._version is None:
@@ -179,10 +236,13 @@ class CurrentLineStore:
     def merge(self, typed_loads: DataFrame, batch_ids: list[int]) -> int:
         """Merge the loads of ``batch_ids`` and commit a new snapshot."""
         version = self.version() + 1
-        merged = current_lines(self.current().unionByName(typed_loads.select(*TYPED_COLUMNS)))
+        loads = typed_loads.select(*TYPED_COLUMNS)
+        merged = current_lines(self.current().unionByName(loads))
         merged.select(*TYPED_COLUMNS).write.mode("overwrite").parquet(self._snapshot_path(version))
         now = _now()
-        rows = [(version, int(b), now) for b in batch_ids]
+        content = {r["batch_id"]: (r["n_rows"], r["checksum"])
+                   for r in delivered_files(loads, self.spark.createDataFrame([], "batch_id long, arrived_at timestamp")).collect()}
+        rows = [(version, b, *content.get(b, (0, 0)), now) for b in batch_ids]
         self.spark.createDataFrame(rows, VERSION_LOG_SCHEMA).write.mode("append").parquet(self.log_path)
         self._version = version
         return version
@@ -190,11 +250,12 @@ class CurrentLineStore:
     def apply_files(self, raw: DataFrame, batches: DataFrame, files_per_step: int | None = None) -> int:
         """Apply pending files in arrival order, ``files_per_step`` per snapshot
         (all pending files in one snapshot by default)."""
-        pending = pending_files(batches, self.log())
+        typed = typed_order_lines(raw).select(*TYPED_COLUMNS)
+        pending = pending_files(delivered_files(typed, batches), self.log())
         step = files_per_step or max(len(pending), 1)
         for start in range(0, len(pending), step):
             ids = [r["batch_id"] for r in pending[start:start + step]]
-            self.merge(typed_order_lines(raw.where(F.col("batch_id").isin(ids))), ids)
+            self.merge(of_files(typed, ids), ids)
         return len(pending)
 
     def replay(self, raw: DataFrame, batch_id: int) -> int:
