@@ -28,6 +28,8 @@ _RATIO = 1.15
 _LINKS = 16
 _BEAM = 64
 _BLOCK_ROWS = 256
+_HELD_ROWS = 1 << 20
+_FOUND = ["query", "key", "first", "score"]
 
 
 def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -148,12 +150,31 @@ def _blocks(routed: DataFrame, name: str) -> DataFrame:
     return dealt.groupBy("list", "block").agg(F.collect_list(F.struct("key", "first", "vector")).alias(name)).drop("block")
 
 
+def _best(query: np.ndarray, key: np.ndarray, first: np.ndarray, score: np.ndarray, keep: int) -> tuple[np.ndarray, ...]:
+    """The ``keep`` best different vectors of each query; a vector met in several lists counts once."""
+    order = np.lexsort((first, -score, query))
+    query, key, first, score = query[order], key[order], first[order], score[order]
+    by_key = np.lexsort((key, query))
+    again = np.zeros(len(query), dtype=bool)
+    again[by_key[1:]] = (key[by_key[1:]] == key[by_key[:-1]]) & (query[by_key[1:]] == query[by_key[:-1]])
+    query, key, first, score = query[~again], key[~again], first[~again], score[~again]
+    starts = np.flatnonzero(np.append(True, query[1:] != query[:-1]))
+    place = np.arange(len(query)) - np.repeat(starts, np.diff(np.append(starts, len(query))))
+    return tuple(c[place < keep] for c in (query, key, first, score))
+
+
 def _compared(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.RecordBatch]:
-    """The best ``keep`` vectors of each block for each query of the other block."""
+    """The best ``keep`` vectors for each query among all blocks of a task.
+
+    A task passes on its results whenever more than ``_HELD_ROWS`` have
+    gathered, so its memory does not depend on the number of queries.
+    """
     def parts(column: pa.Array, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = column[i].values
         return rows.field("key").to_numpy(), rows.field("first").to_numpy(), _matrix(rows.field("vector")).astype(np.float64)
 
+    held: list[tuple[np.ndarray, ...]] = []
+    size = 0
     for batch in batches:
         for i in range(batch.num_rows):
             query_keys, _, queries = parts(batch.column("queries"), i)
@@ -162,8 +183,17 @@ def _compared(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.Recor
             keys, firsts = keys[by_id], firsts[by_id]
             scores = queries @ vectors[by_id].T
             order = np.argsort(-scores, axis=1, kind="stable")[:, :keep]
-            yield pa.record_batch({"query": np.repeat(query_keys, order.shape[1]), "key": keys[order].ravel(),
-                                   "first": firsts[order].ravel(), "score": np.take_along_axis(scores, order, 1).ravel()})
+            held.append((np.repeat(query_keys, order.shape[1]), keys[order].ravel(), firsts[order].ravel(),
+                         np.take_along_axis(scores, order, 1).ravel()))
+            size += order.size
+            if size > _HELD_ROWS:
+                held = [_best(*map(np.concatenate, zip(*held, strict=True)), keep)]
+                size = len(held[0][0])
+                if size > _HELD_ROWS // 2:
+                    yield pa.record_batch(list(held[0]), names=_FOUND)
+                    held, size = [], 0
+    if held:
+        yield pa.record_batch(list(_best(*map(np.concatenate, zip(*held, strict=True)), keep)), names=_FOUND)
 
 
 def nearest(vectors: DataFrame, is_query: Column, count: int = NEIGHBOURS) -> DataFrame:
