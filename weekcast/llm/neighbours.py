@@ -24,7 +24,7 @@ MAX_LISTS = 8192
 
 _REPLICAS = 4
 _BOUNDARY = 1.15
-_RATIO = 1.15
+_RATIO = 1.18
 _LINKS = 16
 _BEAM = 64
 _BLOCK_ROWS = 256
