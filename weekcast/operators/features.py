@@ -22,7 +22,6 @@ STAT_LAGS = {"lag_median_pre_weekofyear": "median_weekofyear",
 SEASON_ROWS = 52
 SMA_ROWS = 7
 EWM_SPAN = 7
-EWM_MAX_ROWS = 128
 LAG_FEATURES = ["y_lag_pre_year", "y_lag_pre_oneweek", "y_lag_pre_twoweek",
                 "lag_median_pre_weekofyear", "lag_min_pre_weekofyear", "lag_max_pre_weekofyear"]
 CYCLIC_FEATURES = ["sin_year", "cos_year", "sin_weekofyear", "cos_weekofyear"]
@@ -200,21 +199,28 @@ def category_scope_trend(series: DataFrame, half: int = 3, block: int = 1 << 16)
             .agg(F.avg("_value").alias("y_avg_sma")))
 
 
-def ewm_average(series: DataFrame, span: int = EWM_SPAN, max_rows: int = EWM_MAX_ROWS) -> DataFrame:
+def ewm_average(series: DataFrame, span: int = EWM_SPAN) -> DataFrame:
     """Exponentially weighted mean of each series' demand (span 7, weights normalised).
 
     With ``a = 1 - 2 / (span + 1)`` the value at row t is
-    ``sum(a^i * y[t-i]) / sum(a^i)`` over the available rows. Rows more than
-    ``max_rows - 1`` back carry weights below 1e-15 and are left out.
+    ``sum(a^i * y[t-i]) / sum(a^i)`` over all rows up to t. Both sums follow
+    from those of the row before, so one pass over a series' weeks gives them.
     """
-    a = 1.0 - 2.0 / (span + 1)
-    frame = series_window().rowsBetween(-(max_rows - 1), 0)
-    recent = F.reverse(F.collect_list(F.col("order_demand").cast("double")).over(frame))
-    weighted = F.aggregate(
-        F.zip_with(recent, F.sequence(F.lit(0), F.size(recent) - 1), lambda y, i: y * F.pow(F.lit(a), i)),
-        F.lit(0.0), lambda acc, x: acc + x)
-    norm = (F.lit(1.0) - F.pow(F.lit(a), F.size(recent))) / F.lit(1.0 - a)
-    return series.withColumn("y_ewm", weighted / norm)
+    a = F.lit(1.0 - 2.0 / (span + 1))
+    weeks = F.array_sort(F.collect_list(F.struct("week_end", F.struct("*").alias("row"))))
+
+    def step(done: Column, week: Column) -> Column:
+        total = done["total"] * a + week["row"]["order_demand"].cast("double")
+        weight = done["weight"] * a + 1.0
+        return F.struct(total.alias("total"), weight.alias("weight"),
+                        F.array_append(done["means"], total / weight).alias("means"))
+
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("weight"),
+                     F.array().cast("array<double>").alias("means"))
+    folded = series.groupBy(*SERIES).agg(weeks.alias("weeks")).select(
+        "weeks", F.aggregate("weeks", start, step)["means"].alias("means"))
+    return (folded.select("means", F.posexplode("weeks").alias("at", "week"))
+            .select("week.row.*", F.get("means", F.col("at")).alias("y_ewm")))
 
 
 def cyclic_periods(series: DataFrame) -> DataFrame:

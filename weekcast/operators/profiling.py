@@ -189,28 +189,13 @@ def order_quality_report(raw: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-# Below this estimate an exact distinct count is cheap: after map-side
-# de-duplication only that many values per partition are shuffled.
-EXACT_BELOW_ESTIMATE = 1000
+# A theta sketch of 2**15 entries is exact up to that many values and about
+# 0.6 % off beyond it.
+SKETCH_BITS = 15
 
 
-def approx_distinct_counts(daily: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct products, warehouses and categories, estimated on large data.
-
-    One pass of HyperLogLog++ sketches estimates each count. A column whose
-    estimate is small is then counted exactly, which is cheap precisely
-    because it has few values; large counts keep the estimate, whose
-    relative standard deviation is ``rsd``.
-    """
+def approx_distinct_counts(daily: DataFrame) -> DataFrame:
+    """Distinct products, warehouses and categories from one pass of theta sketches."""
     columns = {"n_products": "product_code", "n_warehouses": "warehouse", "n_categories": "product_category"}
-    estimates = daily.agg(*[F.approx_count_distinct(c, rsd).alias(name) for name, c in columns.items()],
-                          F.count(F.lit(1)).alias("n_lines")).first()
-    exact_needed = [name for name in columns if estimates[name] < EXACT_BELOW_ESTIMATE]
-    exact = {}
-    if exact_needed:
-        row = daily.agg(*[F.count_distinct(columns[name]).alias(name) for name in exact_needed]).first()
-        exact = {name: row[name] for name in exact_needed}
-    values = [int(exact.get(name, estimates[name])) for name in columns] + [int(estimates["n_lines"])]
-    spark = daily.sparkSession
-    return spark.createDataFrame([tuple(values)],
-                                 "n_products bigint, n_warehouses bigint, n_categories bigint, n_lines bigint")
+    return daily.agg(*[F.theta_sketch_estimate(F.theta_sketch_agg(c, SKETCH_BITS)).alias(name)
+                       for name, c in columns.items()], F.count(F.lit(1)).alias("n_lines"))

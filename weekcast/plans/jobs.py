@@ -20,12 +20,13 @@ from weekcast.operators import allocation, cleaning, features, holidays, profili
 from weekcast.plans import series as panel
 from weekcast.plans.features import FEATURE_TABLE_COLUMNS, lag_features
 from weekcast.plans.features import build_features as build_feature_table
-from weekcast.plans.tables import store, table_location
+from weekcast.plans.tables import run_location, store, table_location
 from weekcast.session import materialize, output_path
 from weekcast.sources.ingest import CurrentLineStore, FileIngest, delivered_files
 from weekcast.sources import holiday_pages, tables
 from weekcast.sources.feature_store import read_features, write_features
 from weekcast.sources.order_lines import TYPED_COLUMNS, distinct_loads, quantity_map, typed_order_lines
+from weekcast.streaming.weekly_demand import run_weekly_demand, weekly_totals
 
 SERIES_COLUMNS = ["product_code", "product_category", "week_end", "order_demand"]
 DEFAULT_PRODUCTS = ["Product_9999", "Product_0001", "Product_0002"]
@@ -376,3 +377,10 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_code", "product_category", "week_end", F.lit("forecast").alias("kind"),
         F.col("horizon").cast("int").alias("horizon"), F.col("y_pred").alias("value"))
     return history.unionByName(forecast)
+
+
+def stream_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly demand from the order lines read as a stream; loads that come too late are left out."""
+    run = run_location(spark, "weekly_demand_stream")
+    run_weekly_demand(spark, tables.table_path(data_dir, "order_lines"), f"{run}/checkpoint", f"{run}/versions")
+    return store(spark, weekly_totals(spark, f"{run}/versions"), "weekly_demand")

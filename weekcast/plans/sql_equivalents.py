@@ -435,3 +435,19 @@ SQL_BY_QUERY["ingest_order_lines"] = _with(TYPED_LINES, """
     WHERE o.product_code IS NOT NULL AND o.warehouse IS NOT NULL AND o.product_category IS NOT NULL
       AND t.order_date IS NOT NULL AND t.order_demand IS NOT NULL AND t.order_demand >= 0
     QUALIFY row_number() OVER (PARTITION BY line_id, batch_id) = 1""")
+
+SQL_BY_QUERY["stream_weekly_demand"] = _with(TYPED_LINES + """,
+counted AS (
+  SELECT *, CAST(order_date + CAST(7 - isodow(order_date) AS INTEGER) AS DATE) AS week_end FROM typed
+  WHERE product_code IS NOT NULL AND warehouse IS NOT NULL AND product_category IS NOT NULL
+    AND order_date IS NOT NULL AND order_demand IS NOT NULL AND order_demand >= 0
+    AND order_date >= DATE '2012-01-01'
+    AND CAST(loaded_at AT TIME ZONE 'UTC' AS DATE)
+        < CAST(order_date + CAST(7 - isodow(order_date) AS INTEGER) + 35 AS DATE)
+),
+latest AS (
+  SELECT * FROM counted
+  QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_at DESC, batch_id DESC) = 1
+)""", """
+SELECT product_code, product_category, week_end, CAST(sum(order_demand) AS BIGINT) AS order_demand
+FROM latest GROUP BY ALL""")
