@@ -171,20 +171,27 @@ def future_features_isolated(spark: SparkSession, data_dir: str) -> DataFrame:
     return _future_rows(spark, data_dir)
 
 
+def _features_and_future(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored feature table and the future rows, both from one pass of cleaning."""
+    series, stats, _ = panel.prepared_panel(jobs.raw_lines(spark, data_dir))
+    series = panel.panel_columns(series)
+    holidays = jobs.page_holidays_per_week(spark, data_dir)
+    features = store(spark, build_features(series, stats, holidays), "features")
+    return features, isolated_features(weeks.future_weeks(series), series, holidays)
+
+
 def predict_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = stored_features(spark, data_dir)
+    features, future = _features_and_future(spark, data_dir)
     levels, model, _ = _refit(spark, features)
-    scored = linear.predict(model, _future_rows(spark, data_dir), levels)
+    scored = linear.predict(model, future, levels)
     return scored.select(*KEYS, "horizon", "y_pred")
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the refitted model, load it in a new session and score the future rows."""
-    features = stored_features(spark, data_dir)
+    features, future = _features_and_future(spark, data_dir)
     levels, _, path = _refit(spark, features, output_path(spark, "models", MODEL_FOLDER))
-    fresh = spark.newSession()
-    loaded = PipelineModel.read().session(fresh).load(path)
-    future = _future_rows(fresh, data_dir)
+    loaded = PipelineModel.read().session(spark.newSession()).load(path)
     return linear.predict(loaded, future, levels).select(*KEYS, "horizon", "y_pred")
 
 
@@ -320,8 +327,8 @@ def random_search(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
     """Two sampled candidates per model scored on time-ordered folds.
 
     Returns the score table (model, candidate, params, fold, msle,
-    fit_seconds); the best model is refitted on all training rows and
-    its test-year score is logged.
+    fit_seconds). The best candidate of each model is refitted on all
+    training rows; its test-year predictions are written as a table of their own.
     """
     split, train, test = _train_test(spark, data_dir)
     levels = encoding.category_levels(split)
@@ -345,14 +352,12 @@ def random_search(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
     grids = {"naive_bayes": {"var_smoothing": naive_bayes.VAR_SMOOTHING_GRID},
              "svr": svr.SVR_GRID, "tree_ensemble": trees.TREE_GRID}
     scores = search.search(spark, train, fitters, search.sample_candidates(grids, 2, seed))
-    scores = scores.persist()
-    winner = search.best_model(scores).first()
-    best = search.best_candidates(scores).where(F.col("model") == winner["model"]).first()
-    params = scores.where((F.col("model") == winner["model"]) & (F.col("candidate") == best["candidate"])
-                          ).first()["params"]
-    scorer = fitters[winner["model"]](train, {k: _typed(v) for k, v in params.items()})
-    test_msle = scorer(test).agg(F.avg(scoring.msle_terms("order_demand", "y_pred"))).first()[0]
-    log.info("search winner %s %s: test msle %s", winner["model"], params, test_msle)
+    for best in search.validation_report(scores).orderBy("rank").collect():
+        scorer = fitters[best["model"]](train, {k: _typed(v) for k, v in best["params"].items()})
+        predicted = store(spark, scorer(test).select(*KEYS, "order_demand", "y_pred"), f"search_{best['model']}")
+        test_msle = predicted.agg(F.avg(scoring.msle_terms("order_demand", "y_pred"))).first()[0]
+        log.info("rank %s: %s %s, test msle %s", best["rank"], best["model"], best["params"], test_msle)
+    train.unpersist()
     return scores
 
 
