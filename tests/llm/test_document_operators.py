@@ -75,6 +75,15 @@ def test_repeated_passages(docs, passage):
     assert left[5].n_removed_words == 0 and left[16].text == ""
 
 
+def test_passages_pieced_together_stay(spark):
+    rng = random.Random(20)
+    a, b, c, d, long, short = (_sentence(rng, n) for n in (12, 12, 12, 12, 40, 5))
+    texts = [f"{a} {b}", f"{b} {c}", f"{c} {d}", f"{a} {b} {c} {d}", f"{long} {short} {a}", f"{b} {long} {short} {d}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in repeated_passages.delete_repeated_passages(rows).collect()}
+    assert left == dict(enumerate([*texts[:5], f"{b} {d}"]))
+
+
 def test_shards(docs):
     rows = sharding.shard_documents(docs, 3).collect()
     assert len(rows) == docs.count()

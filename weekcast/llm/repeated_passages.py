@@ -1,11 +1,10 @@
-"""Delete passages that stand earlier in the collection, by winnowing over lines.
-
-A text is cut into lines, and at the ends of sentences. Each window
-of two neighbouring lines is stored under its smaller line hash, the
-fingerprint; a line of 30 words or more is a window of its own. So every
-repeated run of 30 words has a fingerprint. Windows that stand earlier too
-extend a match line by line in both directions; a run of at least 30 words is
-deleted wherever it comes again.
+"""Delete passages that stand earlier in the collection, by hashes of aligned lines.
+
+A text is cut into lines, and at the ends of sentences. Every run of lines that
+just reaches 30 words is a window, stored as hashes. A longer passage is covered
+by its windows, and each of them stands whole in one earlier place if the passage
+does. So a line is deleted exactly if it lies in 30 words of whole lines that
+stand together, in this order, in one earlier place.
 """
 
 from __future__ import annotations
@@ -35,17 +34,36 @@ def _words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
+def _last_line(i: Column, min_words: int) -> Column:
+    """The line with which the run that starts at line ``i`` reaches ``min_words`` words, or null."""
+    def within(lines: int) -> Column:
+        start = F.struct(F.lit(0).alias("words"), F.lit(-1).alias("steps"))
+        return F.aggregate(
+            F.slice("sizes", i + 1, F.lit(lines)), start,
+            lambda s, n: F.when(s["words"] >= min_words, s).otherwise(F.struct((s["words"] + n).alias("words"), (s["steps"] + 1).alias("steps"))),
+            lambda s: F.when(s["words"] >= min_words, i + s["steps"]))
+
+    # Every line counts as a word at least. Most runs are short, so a few lines are tried first.
+    return F.coalesce(within(4), within(min_words))
+
+
 def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """Each window under its fingerprint: (fingerprint, context, doc_id, copy, first, last)."""
+    """Each window with its hashes: (fingerprint, context, doc_id, copy, first, last).
+
+    From each line, one window runs to the line that completes ``min_words``
+    words. Others end on the lines after it, up to the end of the next line's
+    window, so that the last lines of a passage are covered too.
+    """
     lines = docs.select("doc_id", "copy", F.transform(_lines(F.col("text")), _bare).alias("lines"))
-    lines = lines.select("*", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
-    pairs = F.transform(F.slice("hashes", 1, F.size("hashes") - 1), lambda h, i: F.struct(
-        F.least(h, F.get("hashes", i + 1)).alias("fingerprint"), F.hash(h, F.get("hashes", i + 1)).alias("context"),
-        i.alias("first"), (i + 1).alias("last")))
-    long = F.filter(F.transform("lines", lambda x, i: F.when(_words(x) >= min_words, i)), lambda i: i.isNotNull())
-    alone = F.transform(long, lambda i: F.struct(
-        F.get("hashes", i).alias("fingerprint"), F.hash(F.get("hashes", i)).alias("context"), i.alias("first"), i.alias("last")))
-    return lines.select("doc_id", "copy", F.inline(F.concat(pairs, alone)))
+    lines = lines.select("doc_id", "copy", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
+                         F.transform("lines", _words).alias("sizes"))
+    lines = lines.select("doc_id", "copy", "hashes", F.filter(
+        F.transform("sizes", lambda _, i: _last_line(i, min_words)), lambda e: e.isNotNull()).alias("ends"))
+    spans = F.flatten(F.transform("ends", lambda e, i: F.transform(
+        F.sequence(e, F.greatest(e, F.coalesce(F.get("ends", i + 1), F.size("hashes")) - 1)),
+        lambda last: F.struct(i.alias("first"), last.alias("last"), F.slice("hashes", i + 1, last - i + 1).alias("run")))))
+    return lines.select("doc_id", "copy", F.inline(spans)).select(
+        F.xxhash64("run").alias("fingerprint"), F.hash("run").alias("context"), "doc_id", "copy", "first", "last")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -53,24 +71,23 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     ``docs`` has doc_id, text and ``copy``, a hash of the text.
     """
-    windows = _windows(docs, min_words)
-    key = ["fingerprint", "context"]
-    earliest = windows.groupBy(*key).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    later = windows.join(earliest.where("earliest != latest"), key).where("doc_id > earliest")
-    lines = later.select("doc_id", "copy", F.explode(F.array("first", "last")).alias("line")).distinct()
-    document = Window.partitionBy("doc_id", "copy")
-    runs = (lines.withColumn("run", F.col("line") - F.row_number().over(document.orderBy("line")))
-            .groupBy("doc_id", "copy", "run").agg(F.min("line").alias("first"), F.max("line").alias("last")))
+    earliest = F.min("doc_id").over(Window.partitionBy("fingerprint", "context"))
+    later = _windows(docs, min_words).withColumn("earliest", earliest).where("doc_id > earliest")
+    document = Window.partitionBy("doc_id", "copy").orderBy("first", "last")
+    before = F.max("last").over(document.rowsBetween(Window.unboundedPreceding, -1))
+    apart = later.withColumn("apart", F.coalesce(F.col("first") > before + 1, F.lit(True)).cast("int"))
+    runs = (apart.withColumn("run", F.sum("apart").over(document.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "copy", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")))
     return runs.groupBy("doc_id", "copy").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
 def delete_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Each document without the passages that came before: (doc_id, text, n_removed_words, removed).
 
-    A run of lines is deleted if every two neighbouring lines of it stand together
-    in a document with a smaller id, and it has at least ``min_words`` words;
-    upper and lower case count as equal. All other characters stay. ``removed``
-    lists the first and last line of each deleted run. A null text counts as
+    A run of lines is deleted if it has at least ``min_words`` words and stands
+    line by line in a document with a smaller id; upper and lower case count as
+    equal. All other characters stay. ``removed`` lists the first and last line of
+    each deleted stretch, which may join several such runs. A null text counts as
     empty. Documents without an id, and documents that share one, are not compared
     with each other; the former come before all others. Every row stays.
     """
@@ -85,8 +102,8 @@ def delete_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         lines = F.slice("lines", run["first"] + 1, run["last"] - run["first"] + 1)
         return F.aggregate(lines, F.lit(0).cast("long"), lambda n, line: n + _words(_bare(line)))
 
-    sized = joined.withColumn("removed", F.filter(F.transform("runs", lambda r: F.struct(
-        r["first"].alias("first"), r["last"].alias("last"), words(r).alias("words"))), lambda r: r["words"] >= min_words))
+    sized = joined.withColumn("removed", F.transform("runs", lambda r: F.struct(
+        r["first"].alias("first"), r["last"].alias("last"), words(r).alias("words"))))
     kept = F.filter("lines", lambda _, i: ~F.exists("removed", lambda r: i.between(r["first"], r["last"])))
     return sized.select(
         "doc_id", F.when(F.size("removed") > 0, F.array_join(kept, "")).otherwise(F.col("text")).alias("text"),
