@@ -84,6 +84,17 @@ def test_passages_pieced_together_stay(spark):
     assert left == dict(enumerate([*texts[:5], f"{b} {d}"]))
 
 
+def test_passages_repeated_inside_a_document(spark):
+    rng = random.Random(21)
+    passage, refrain = " ".join(_sentence(rng, 12) for _ in range(5)), _sentence(rng, 10)
+    own = [_sentence(rng, 12) for _ in range(2)]
+    texts = [(1, f"{passage} {own[0]} {passage} {own[1]}"), (2, " ".join([refrain] * 9)), (None, f"{own[0]} {passage}"), (None, passage)]
+    left = repeated_passages.delete_repeated_passages(spark.createDataFrame(texts[:2], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text.strip() for r in left} == {1: f"{passage} {own[0]} {own[1]}", 2: " ".join([refrain] * 3)}
+    left = repeated_passages.delete_repeated_passages(spark.createDataFrame(texts[2:], "doc_id long, text string")).collect()
+    assert sum(passage in r.text for r in left) == 1
+
+
 def test_shards(docs):
     rows = sharding.shard_documents(docs, 3).collect()
     assert len(rows) == docs.count()

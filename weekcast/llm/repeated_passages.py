@@ -67,12 +67,14 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of lines that earlier documents hold: (doc_id, copy, runs), with runs as (first, last) in order.
+    """Runs of lines that stand earlier: (doc_id, copy, runs), with runs as (first, last) in order.
 
     ``docs`` has doc_id, text and ``copy``, a hash of the text.
     """
-    earliest = F.min("doc_id").over(Window.partitionBy("fingerprint", "context"))
-    later = _windows(docs, min_words).withColumn("earliest", earliest).where("doc_id > earliest")
+    earliest = F.min(F.struct("doc_id", "copy", "first", "last")).over(Window.partitionBy("fingerprint", "context"))
+    # Places that overlap in one text are no repeat; so one whole copy of a passage stays.
+    later = _windows(docs, min_words).withColumn("earliest", earliest).where(
+        "doc_id != earliest.doc_id OR copy != earliest.copy OR first > earliest.last").drop("earliest")
     document = Window.partitionBy("doc_id", "copy").orderBy("first", "last")
     before = F.max("last").over(document.rowsBetween(Window.unboundedPreceding, -1))
     apart = later.withColumn("apart", F.coalesce(F.col("first") > before + 1, F.lit(True)).cast("int"))
@@ -84,12 +86,14 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def delete_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Each document without the passages that came before: (doc_id, text, n_removed_words, removed).
 
-    A run of lines is deleted if it has at least ``min_words`` words and stands
-    line by line in a document with a smaller id; upper and lower case count as
-    equal. All other characters stay. ``removed`` lists the first and last line of
-    each deleted stretch, which may join several such runs. A null text counts as
-    empty. Documents without an id, and documents that share one, are not compared
-    with each other; the former come before all others. Every row stays.
+    The order is that of doc_id (null first), then of the places in a text. A run
+    of lines is deleted if it has at least ``min_words`` words and stands line by
+    line earlier, in this or another document; upper and lower case count as equal.
+    All other characters stay. ``removed`` lists the first and last line of each
+    deleted stretch, which may join several such runs. A null text counts as empty.
+    Different texts with one id, or without any, come in a fixed order. Rows that
+    repeat both id and text count as one document and get the same result. Every
+    row stays.
     """
     none = F.lit(-(1 << 63))
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("copy", F.hash("text"))
