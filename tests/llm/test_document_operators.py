@@ -143,6 +143,16 @@ def test_neighbours(spark):
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == best
 
 
+def test_neighbours_of_a_small_cluster(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(scale=0.01, size=(300, 6)) + np.eye(6)[0] * np.where(np.arange(300) < 5, -1, 1)[:, None]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(rows, F.col("vec_id") < 10, 20).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(10), 20)
+    few = neighbours.nearest(rows.where("vec_id < 8"), F.col("vec_id") < 8, 20).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in few} == dict.fromkeys(range(8), 7)
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same"), (3, None, None), (4, "u", "é\r\n\r\n")], "page_id long, url string, html string")
     entries = web_archives.write_archives(pages, str(tmp_path))

@@ -2,8 +2,8 @@
 
 Vectors lie in lists around centroids; one near a boundary is in several lists.
 A query finds its nearest centroids by walking a graph of centroids held in
-memory, keeps the lists whose distance is close to the best one, and compares
-itself with the vectors of those lists exactly.
+memory, keeps the lists whose distance is close to the best one, and more if
+those hold too few vectors, and compares itself with their vectors exactly.
 """
 
 from __future__ import annotations
@@ -71,8 +71,12 @@ class CentroidGraph:
                 back[j].append(i)
         self.links = [np.unique([*a, *b[:2 * _LINKS], *c]) for a, b, c in zip(near, back, far, strict=True)]
 
-    def lists_near(self, query: np.ndarray) -> list[int]:
-        """The centroids whose distance is within a ratio of the nearest one's, found by a best-first walk."""
+    def lists_near(self, query: np.ndarray, held: np.ndarray, wanted: int) -> list[int]:
+        """The centroids whose distance is within a ratio of the nearest one's, found by a best-first walk.
+
+        ``held`` counts the vectors of each list so that each vector counts once.
+        If the lists hold fewer than ``wanted``, the next nearest ones join them.
+        """
         seen = np.zeros(len(self.centroids), dtype=bool)
         open_, found = np.array([0]), np.empty(0, dtype=np.int64)
         ahead, behind = np.linalg.norm(self.centroids[:1] - query, axis=1), np.empty(0, dtype=np.float32)
@@ -90,7 +94,11 @@ class CentroidGraph:
             seen[new] = True
             open_ = np.append(open_[8:], new)
             ahead = np.append(ahead[8:], np.linalg.norm(self.centroids[new] - query, axis=1))
-        return found[behind <= _RATIO * behind.min()].tolist()
+        lists = found[behind <= _RATIO * behind.min()]
+        if held[lists].sum() < wanted:
+            order = np.argsort(np.linalg.norm(self.centroids - query, axis=1), kind="stable")
+            lists = np.union1d(lists, order[:np.searchsorted(np.cumsum(held[order]), wanted) + 1])
+        return lists.tolist()
 
     def lists_of(self, vectors: np.ndarray) -> list[list[int]]:
         """For each vector the nearest list and others nearly as near, none of them behind a chosen one."""
@@ -125,22 +133,25 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.stack(column.to_numpy(zero_copy_only=False)) if len(column) else np.empty((0, 1))
 
 
-def _routed(rows: DataFrame, graph, longest: float, query: bool) -> DataFrame:
-    """(list, key, first, vector), once for each list that a vector is stored in or a query visits."""
+def _routed(rows: DataFrame, graph, longest: float, held: np.ndarray | None = None, wanted: int = 0) -> DataFrame:
+    """(place, list, key, first, vector), once for each list that a vector is stored in, the nearest at place 0.
+
+    With ``held``, the rows are queries, and the lists those that they visit.
+    """
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _matrix(batch.column("vector")).astype(np.float64)
             if not len(vectors):
                 continue
-            if query:
+            if held is not None:
                 lifted = np.hstack([vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.zeros((len(vectors), 1))])
-                lists = [graph.value.lists_near(v) for v in lifted.astype(np.float32)]
+                lists = [graph.value.lists_near(v, held, wanted) for v in lifted.astype(np.float32)]
             else:
                 lists = graph.value.lists_of(_lifted(vectors, longest))
             yield pa.record_batch([*batch.columns, pa.array(lists, pa.list_(pa.int32()))], names=[*batch.schema.names, "lists"])
 
     found = rows.mapInArrow(route, "key long, first long, vector array<float>, lists array<int>")
-    return found.select(F.explode("lists").alias("list"), "key", "first", "vector")
+    return found.select(F.posexplode("lists").alias("place", "list"), "key", "first", "vector")
 
 
 def _blocks(routed: DataFrame, name: str) -> DataFrame:
@@ -202,7 +213,8 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = NEIGHBOURS) -> Da
     ``vectors`` has vec_id and embedding, all embeddings of one length;
     ``is_query`` picks the queries. The score is the inner product in double
     precision; ties go to the smaller vec_id, and a row is no neighbour of its
-    own id. Vectors that are null, zero, or hold null or non-finite components
+    own id. Every query gets ``count`` rows, or all others if there are fewer.
+    Vectors that are null, zero, or hold null or non-finite components
     take no part, nor do rows without an id; a repeated row counts once. The
     centroids are fitted on a sample of at most about 50,000 vectors; every
     vector is indexed. Lists hold about 256 vectors up to 8,192 lists; beyond
@@ -222,8 +234,12 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = NEIGHBOURS) -> Da
     asking = rows.where("asks").select("vec_id", F.xxhash64("vector").alias("query")).distinct()
     stored = distinct.select("key", "first", "vector")
     queries = stored.join(asking.select(F.col("query").alias("key")).distinct(), "key", "left_semi")
-    blocks = _blocks(materialize(_routed(queries, graph, longest, True)), "queries").join(
-        _blocks(materialize(_routed(stored, graph, longest, False)), "vectors"), "list").select("queries", "vectors")
+    lists = materialize(_routed(stored, graph, longest))
+    held = np.zeros(len(graph.value.centroids), dtype=np.int64)
+    for row in lists.where("place = 0").groupBy("list").agg(F.count("*").alias("n")).collect():
+        held[row["list"]] = row["n"]
+    blocks = _blocks(materialize(_routed(queries, graph, longest, held, count + 1)), "queries").join(
+        _blocks(lists, "vectors"), "list").select("queries", "vectors")
     found = blocks.mapInArrow(lambda b: _compared(b, count + 1), "query long, key long, first long, score double")
     found = found.groupBy("query", "key", "first").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "first")
