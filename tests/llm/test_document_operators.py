@@ -132,6 +132,16 @@ def test_main_text(spark):
     assert texts == {1: "Title A long & full paragraph of text. The end of the text.", 2: "", 3: ""}
 
 
+def test_main_text_without_article_element():
+    rng = random.Random(7)
+    start, rest = _sentence(rng, 25), [_sentence(rng, 25) for _ in range(3)]
+    body = f"<div><p>{start}</p></div><section>{''.join(f'<p>{s}</p>' for s in rest)}</section>"
+    menu, search = "<div class='menu'><a>Home</a></div>", "<form><p>Find a page</p></form>"
+    expected = " ".join([start, *rest])
+    assert main_text.main_text(f"<body>{menu}{search}<div>{body}</div></body>") == expected
+    assert main_text.main_text(f"<body><form id='page'>{menu}<div>{body}</div></form></body>") == expected
+
+
 def test_neighbours(spark):
     vectors = np.random.default_rng(5).normal(size=(60, 6)).astype(np.float32)
     vectors[7] = vectors[3]

@@ -2,8 +2,9 @@
 
 The events of the standard library's HTML parser cut a page into lines, one per
 block of text. Smoothed over neighbouring lines, the ratio of characters to tags
-is high inside an article and low in menus and lists of links. The element that
-holds the lines above the threshold gives the text.
+is high inside an article and low in menus and lists of links. The article
+element around most lines above the threshold gives the text; on pages without
+one, the smallest element that holds all of these lines.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 # Elements whose content is never text of the page.
 HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "button", "textarea"}
 # Elements that hold page furniture.
-FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu"}
+FURNITURE = {"nav", "footer", "aside", "dialog", "menu"}
 # Words of class, id and role attributes that mark page furniture.
 FURNITURE_WORDS = {
     "ad", "ads", "advert", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -32,7 +33,7 @@ FURNITURE_WORDS = {
 BLOCKS = {
     "address", "blockquote", "br", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
     "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody",
-    "td", "tfoot", "th", "thead", "tr", "ul", "article", "body", "html",
+    "td", "tfoot", "th", "thead", "tr", "ul", "article", "body", "html", "form",
 } | FURNITURE
 _VOID = {"br", "hr"}
 _LOOSE = {"p", "li", "dt", "dd", "td", "th", "tr", "h1", "h2", "h3", "h4", "h5", "h6"}
@@ -57,6 +58,8 @@ class Lines(HTMLParser):
         self.lines: list[Line] = []
         # Element 0 is the page itself; a parent always has a smaller number.
         self.names, self.parents = [""], [-1]
+        # The outermost form around each element, 0 if there is none.
+        self.forms = [0]
         self._open: list[tuple[str, bool, int]] = [("", False, 0)]
         self._depth: Counter[str] = Counter()
         self._text: list[str] = []
@@ -98,6 +101,7 @@ class Lines(HTMLParser):
         _, skipped, parent = self._open[-1]
         self.names.append(tag)
         self.parents.append(parent)
+        self.forms.append(self.forms[parent] or (len(self.names) - 1) * (tag == "form"))
         self._open.append((tag, skipped or furniture, len(self.names) - 1))
         self._depth[tag] += 1
 
@@ -112,10 +116,13 @@ class Lines(HTMLParser):
             self.end_line()
         if self._depth[tag]:
             self.end_line()
-            closed = ""
+            closed, skipped = "", self._open[-1][1]
             while closed != tag:
                 closed = self._open.pop()[0]
                 self._depth[closed] -= 1
+            if skipped and not self._open[-1][1]:
+                # The tags of furniture say nothing about the text behind it.
+                self._tags = 0
 
     def handle_data(self, data: str) -> None:
         self._text.append(data)
@@ -125,8 +132,17 @@ class Lines(HTMLParser):
         return self.rawdata.find(">", i) + 1 or -1
 
 
+def _without_forms(page: Lines) -> list[Line]:
+    """The lines outside forms; a form with most of the text stays, since some pages lie in one form as a whole."""
+    sizes: Counter[int] = Counter()
+    for line in page.lines:
+        sizes[page.forms[line.element]] += len(line.text)
+    kept = {0} | {form for form, size in sizes.items() if size > sizes.total() / 2}
+    return [line for line in page.lines if page.forms[line.element] in kept]
+
+
 def content_lines(lines: list[Line]) -> np.ndarray:
-    """True for the lines whose smoothed text-to-tag ratio lies in the upper of two clusters."""
+    """True for the lines whose smoothed text-to-tag ratio lies in the upper of two clusters, or above half its mean."""
     ratio = np.array([len(line.text) / (line.tags + 1) for line in lines])
     reach = min(len(ratio) - 1, 3)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / _SIGMA) ** 2)
@@ -136,7 +152,7 @@ def content_lines(lines: list[Line]) -> np.ndarray:
     while not high.all() and not np.array_equal(high, before):
         before = high
         high = smooth >= (smooth[high].mean() + smooth[~high].mean()) / 2
-    return high
+    return high | (smooth >= smooth[high].mean() / 2)
 
 
 def main_text(html: str) -> str:
@@ -145,10 +161,11 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = _without_forms(page)
+    if not lines:
         return ""
     held = [0] * len(page.names)
-    for line, chosen in zip(page.lines, content_lines(page.lines), strict=True):
+    for line, chosen in zip(lines, content_lines(lines), strict=True):
         held[line.element] += len(line.text) * bool(chosen)
     for element in range(len(held) - 1, 0, -1):
         held[page.parents[element]] += held[element]
@@ -156,18 +173,20 @@ def main_text(html: str) -> str:
     above = root
     while above > 0 and page.names[above] not in _ARTICLE:
         above = page.parents[above]
-    root = above if above > 0 else root
+    # Without an article element, the text may be spread over several elements side by side.
+    root = above if above > 0 else max(e for e, size in enumerate(held) if size == held[0])
     within = [False] * len(held)
     for element in range(len(held)):
         within[element] = element == root or element > 0 and within[page.parents[element]]
-    return " ".join(line.text for line in page.lines if within[line.element])
+    return " ".join(line.text for line in lines if within[line.element])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: (page_id, url, text, n_chars).
 
     The text is the article without menus, headers, footers, sidebars, notices,
-    adverts, forms, scripts, styles and comments. Character references are
+    adverts, forms, scripts, styles and comments; only a form that holds most of
+    the page's text is read. Character references are
     decoded and white space inside a block becomes one blank. ``text`` is empty
     for null or empty pages and for pages without text. Every row stays.
     """
