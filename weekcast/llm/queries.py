@@ -5,6 +5,9 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +15,19 @@ from weekcast.llm import (
     decontamination,
     language_id,
     licenses,
+    linked_vectors,
     main_text,
     mixing,
     near_copies,
     neighbours,
     repeated_passages,
     sharding,
+    token_alignment,
+    web_archives,
 )
+from weekcast.session import output_path
+
+PAGE_RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +88,26 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document."""
     return language_id.predict_languages(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written into gzip archives, normalised, and read back by index."""
+    folder = output_path(spark, "archives", uuid.uuid4().hex)
+    entries = web_archives.write_archives(_table(spark, data_dir, "pages"), folder)
+    indexed = web_archives.normalise(entries, folder, web_archives.find_revisits(entries))
+    return web_archives.read_archives(indexed, folder, web_archives.page_record, PAGE_RECORD)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How byte-level and SentencePiece tokens of every document correspond.
+
+    ``tokenizers`` is the folder of both vocabularies; it defaults to TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                        os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between near-duplicate vectors, and the one of each group to keep."""
+    return linked_vectors.link_vectors(_table(spark, data_dir, "embeddings"))
