@@ -75,4 +75,4 @@ def test_long_texts_in_pieces(files, monkeypatch):
     text = " ".join(t for t in TEXTS if t and "▁" not in t) * 40
     whole = pair.encode(text)
     monkeypatch.setattr(token_alignment, "_PIECE_CHARS", 50)
-    assert whole and pair.encode(text) == whole
+    assert all((a == b).all() for a, b in zip(pair.encode(text), whole, strict=True))

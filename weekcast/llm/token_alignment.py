@@ -31,7 +31,7 @@ from weekcast.plans.tables import store
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _BLOCK_DOCS = 1 << 13
-_BLOCK_BYTES = 1 << 23
+_BLOCK_BYTES = 1 << 22
 _BITMAP_BYTES = _BLOCK_DOCS // 8
 _PIECE_CHARS = 1 << 18
 _ID_BITS = 24
@@ -66,16 +66,17 @@ class TokenPair:
         # Each id as text, followed by what stands after it: first inside a side, then at its end.
         self.words = [f"{i}{end}" for side, ends in ((self.bytes_a, ",|"), (self.bytes_b, ",;")) for i in range(len(side)) for end in ends]
 
-    def encode(self, text: str) -> tuple[list[int], list[int]] | None:
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """The ids of both for a space and the text; None if either changes the bytes."""
-        a, b = [], []
+        found: tuple[list, list] = [], []
         for piece in _pieces(" " + text):
-            a += self.a.encode_ordinary(piece)
-            b += self.b.encode(piece[1:])
-        same = (" " + text).encode()
-        if b"".join(map(self.bytes_a.__getitem__, a)) == same == b"".join(map(self.bytes_b.__getitem__, b)):
-            return a, b
-        return None
+            same = piece.encode()
+            sides = (self.a.encode_ordinary(piece), self.bytes_a), (self.b.encode(piece[1:]), self.bytes_b)
+            for side, (ids, tokens) in zip(found, sides, strict=True):
+                if b"".join(map(tokens.__getitem__, ids)) != same:
+                    return None
+                side.append(np.array(ids, dtype=np.int32))
+        return np.concatenate(found[0]), np.concatenate(found[1])
 
 
 @lru_cache(maxsize=1)
@@ -97,9 +98,9 @@ def _pieces(text: str) -> Iterator[str]:
     yield text[at:]
 
 
-def _aligned(pair: TokenPair, encoded: list[tuple[list[int], list[int]]]):
+def _aligned(pair: TokenPair, encoded: list[tuple[np.ndarray, np.ndarray]]):
     """Per text its numbers of tokens, groups and links and its digest; then text and pair of every link."""
-    a, b = (np.fromiter((i for ids in side for i in ids), dtype=np.int64) for side in zip(*encoded, strict=True))
+    a, b = (np.concatenate(side).astype(np.int64) for side in zip(*encoded, strict=True))
     n_a, n_b = (np.array([len(ids) for ids in side]) for side in zip(*encoded, strict=True))
     ends_a, ends_b = np.cumsum(pair.long_a[a]), np.cumsum(pair.long_b[b])
     to_a, to_b = np.cumsum(n_a), np.cumsum(n_b)
