@@ -39,7 +39,7 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.holdout_split(stored_features(spark, data_dir))
 
 
-def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     split = _split(spark, data_dir)
     return split, split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
@@ -69,12 +69,12 @@ def union_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    split, train, _ = _train_test(spark, data_dir)
+    split, train, _ = train_test(spark, data_dir)
     return encoding.scaling(train, encoding.category_levels(split))
 
 
 def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, train, _ = _train_test(spark, data_dir)
+    _, train, _ = train_test(spark, data_dir)
     return splits.fold_sizes(train)
 
 
@@ -104,15 +104,15 @@ def _fit_report(scored: DataFrame) -> DataFrame:
 
 
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    split, train, _ = _train_test(spark, data_dir)
+    split, train, _ = train_test(spark, data_dir)
     levels = encoding.category_levels(split)
     model = linear.fit_linear(train, levels)
     linear.save_model(model, run_location(spark, "linear_holdout"))
     return _fit_report(linear.predict(model, train, levels, floor=False))
 
 
-def _holdout(spark: SparkSession, data_dir: str):
-    split, train, test = _train_test(spark, data_dir)
+def holdout_predictions(spark: SparkSession, data_dir: str):
+    split, train, test = train_test(spark, data_dir)
     levels = encoding.category_levels(split)
     model = linear.fit_linear(train, levels)
     scored = linear.predict(model, test, levels).select(
@@ -123,14 +123,14 @@ def _holdout(spark: SparkSession, data_dir: str):
 
 def holdout_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-year predictions with the overall MSLE on every row; written as a table."""
-    _, _, _, scored = _holdout(spark, data_dir)
+    _, _, _, scored = holdout_predictions(spark, data_dir)
     overall = scored.agg(F.avg(scoring.msle_terms("y_true", "y_pred"))).scalar()
     result = scored.select(*KEYS, "product", "y_true", "y_pred", overall.alias("error"))
     return store(spark, result, "holdout")
 
 
 def holdout_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, _, scored = _holdout(spark, data_dir)
+    _, _, _, scored = holdout_predictions(spark, data_dir)
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(scoring.msle_terms("y_true", "y_pred")).alias("linear_msle"),
@@ -199,7 +199,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (model, fold): the linear model and the naive forecast."""
-    split, train, _ = _train_test(spark, data_dir)
+    split, train, _ = train_test(spark, data_dir)
     levels = encoding.category_levels(split)
     rows = []
     for b in splits.fold_bounds(train).collect():
@@ -291,7 +291,7 @@ def _test_predictions(scored: DataFrame) -> DataFrame:
 
 def gaussian_nb_fit(spark: SparkSession, data_dir: str, var_smoothing: float = 1e-9) -> DataFrame:
     """Most probable demand value of each test row under Gaussian naive Bayes."""
-    split, train, test = _train_test(spark, data_dir)
+    split, train, test = train_test(spark, data_dir)
     levels = encoding.category_levels(split)
     return naive_bayes.fit_predict(train, test, levels, KEYS, run_location(spark, "naive_bayes_classes"),
                                    var_smoothing)
@@ -300,7 +300,7 @@ def gaussian_nb_fit(spark: SparkSession, data_dir: str, var_smoothing: float = 1
 def svr_fit(spark: SparkSession, data_dir: str, C: float = 1.0, epsilon: float = 0.1,
             kernel: str = "rbf") -> DataFrame:
     """Test-year predictions of the epsilon-insensitive regression."""
-    split, train, test = _train_test(spark, data_dir)
+    split, train, test = train_test(spark, data_dir)
     levels = encoding.category_levels(split)
     model = svr.fit(train, levels, C=C, epsilon=epsilon, kernel=kernel)
     return _test_predictions(model.transform(test, levels))
@@ -309,7 +309,7 @@ def svr_fit(spark: SparkSession, data_dir: str, C: float = 1.0, epsilon: float =
 def tree_ensemble_fit(spark: SparkSession, data_dir: str, n_estimators: int = 10,
                       max_depth: int = 3) -> DataFrame:
     """Test-year predictions of the randomised tree ensemble."""
-    split, train, test = _train_test(spark, data_dir)
+    split, train, test = train_test(spark, data_dir)
     levels = encoding.category_levels(split)
     model = trees.fit_tree_ensemble(train, levels, n_estimators, max_depth)
     return _test_predictions(trees.predict(model, test, levels))
@@ -317,7 +317,7 @@ def tree_ensemble_fit(spark: SparkSession, data_dir: str, n_estimators: int = 10
 
 def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-year predictions of gradient-boosted regression trees."""
-    split, train, test = _train_test(spark, data_dir)
+    split, train, test = train_test(spark, data_dir)
     levels = encoding.category_levels(split)
     model = trees.fit_boosted_trees(train, levels)
     return _test_predictions(trees.predict(model, test, levels))
@@ -330,7 +330,7 @@ def random_search(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
     fit_seconds). The best candidate of each model is refitted on all
     training rows; its test-year predictions are written as a table of their own.
     """
-    split, train, test = _train_test(spark, data_dir)
+    split, train, test = train_test(spark, data_dir)
     levels = encoding.category_levels(split)
     train = train.persist()
 
