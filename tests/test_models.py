@@ -136,7 +136,7 @@ def test_recursive_forecast_matches_features_of_extended_history(spark, sf0001):
     the history extended by the earlier weeks' predictions."""
     from weekcast.plans import series as panel
     from weekcast.plans.features import build_features
-    from weekcast.plans.recursive import initial_state, recursive_forecast
+    from weekcast.plans.recursive import initial_states, recursive_forecast
     from weekcast.operators import features as feat
 
     rows, stats, _ = panel.prepared_panel(jobs.raw_lines(spark, sf0001))
@@ -146,9 +146,9 @@ def test_recursive_forecast_matches_features_of_extended_history(spark, sf0001):
     levels, model, _ = forecast._refit(spark, features)
     last = series.agg(F.max("week_end")).first()[0]
     p = feat.cyclic_periods(series).first()
-    state = initial_state(feat.attach_period_stats(series, stats), F.lit(last))
+    state = initial_states(feat.attach_period_stats(series, stats), [last])
     got = {(r.product_code, r.product_category, r.horizon): r.y_pred
-           for r in recursive_forecast(state, model, levels, last, p["p_year"], p["p_week"], per_week).collect()}
+           for r in recursive_forecast(state, model, levels, p["p_year"], p["p_week"], per_week).collect()}
 
     keys = series.select("product_code", "product_category").distinct()
     extended = series

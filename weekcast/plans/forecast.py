@@ -8,8 +8,10 @@ the whole feature plan.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import time
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -235,13 +237,45 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- the forecast -------------------------------------------------------------------
 
-def _forecast(spark: SparkSession, data_dir: str, write: bool = False, with_daily: bool = False):
-    panel_rows, stats, daily_lines = panel.prepared_panel(jobs.raw_lines(spark, data_dir), keep_daily=with_daily)
+class History(NamedTuple):
+    """What a forecast starts from: the weekly series with its statistics, the features and the calendar."""
+
+    series: DataFrame
+    with_stats: DataFrame
+    features: DataFrame
+    levels: list[str]
+    per_week: DataFrame
+    last_week: dt.date
+    p_year: int
+    p_week: int
+    daily_lines: DataFrame
+
+
+def forecast_history(spark: SparkSession, data_dir: str, keep_daily: bool = False) -> History:
+    """The history of all order lines; with ``keep_daily`` the caller releases the daily lines."""
+    panel_rows, stats, daily_lines = panel.prepared_panel(jobs.raw_lines(spark, data_dir), keep_daily=keep_daily)
     series = panel.panel_columns(panel_rows)
-    per_week = jobs.page_holidays_per_week(spark, data_dir)
-    per_week = store(spark, per_week, "holidays_per_week")
+    per_week = store(spark, jobs.page_holidays_per_week(spark, data_dir), "holidays_per_week")
     features = store(spark, build_features(series, stats, per_week), "features")
-    levels = encoding.category_levels(features)
+    last = series.agg(F.max("week_end"), F.max(F.year("week_end") % 10), F.max(F.weekofyear("week_end"))).first()
+    return History(series, feat.attach_period_stats(series, stats), features, encoding.category_levels(features),
+                   per_week, *last, daily_lines)
+
+
+def forecast_from(history: History, model: PipelineModel, origins: list[dt.date] | None = None) -> DataFrame:
+    """The four weeks after each origin (by default after the last known week), as known at that time."""
+    states = recursive.initial_states(history.with_stats, origins or [history.last_week]).checkpoint()
+    return recursive.recursive_forecast(states, model, history.levels, history.p_year, history.p_week, history.per_week)
+
+
+def refitted_model(spark: SparkSession, history: History) -> PipelineModel:
+    """The linear model fitted on the whole history, also stored."""
+    return _refit(spark, history.features, levels=history.levels)[1]
+
+
+def _forecast(spark: SparkSession, data_dir: str, write: bool = False, with_daily: bool = False):
+    history = forecast_history(spark, data_dir, with_daily)
+    features, levels = history.features, history.levels
     if write:
         baseline = store(spark, scoring.naive_baseline(features), "naive_baseline").first()
         log.info("naive baseline: n=%s msle=%s rmsle=%s", baseline["n"], baseline["msle"], baseline["rmsle"])
@@ -252,16 +286,11 @@ def _forecast(spark: SparkSession, data_dir: str, write: bool = False, with_dail
             F.col("order_demand").cast("double").alias("y_true"), "y_pred")
         overall = scored.agg(F.avg(scoring.msle_terms("y_true", "y_pred"))).scalar()
         store(spark, scored.withColumn("error", overall), "holdout")
-    levels, model, _ = _refit(spark, features, levels=levels)
-    with_stats = feat.attach_period_stats(series, stats)
-    p = series.agg(F.max("week_end").alias("last"), F.max(F.year("week_end") % 10).alias("p_year"),
-                   F.max(F.weekofyear("week_end")).alias("p_week")).first()
-    state = recursive.initial_state(with_stats, F.lit(p["last"])).checkpoint()
-    result = recursive.recursive_forecast(state, model, levels, p["last"], p["p_year"], p["p_week"], per_week)
+    result = forecast_from(history, refitted_model(spark, history)).select(*KEYS, "horizon", "y_pred")
     if write:
         result = store(spark, result, "forecast")
     if with_daily:
-        return result, daily_lines
+        return result, history.daily_lines
     return result
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weekcast.functions.dates import week_end, week_end_compat
 from weekcast.functions.parsing import product_id as product_id_expr
 from weekcast.functions.stats import msle_terms
-from weekcast.operators import allocation, cleaning, features, holidays, profiling, weeks
+from weekcast.operators import allocation, cleaning, features, history, holidays, profiling, weeks
 from weekcast.plans import series as panel
 from weekcast.plans.features import FEATURE_TABLE_COLUMNS, lag_features
 from weekcast.plans.features import build_features as build_feature_table
@@ -232,6 +232,21 @@ def baseline_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(msle_terms("order_demand", prediction)).alias("naive_msle"))
 
 
+def series_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sparse each series is, short ones included."""
+    return history.series_quality(materialize(weeks.weekly_demand(daily(spark, data_dir))))
+
+
+def category_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which a product's categories change, with the demand under each."""
+    return history.category_changes(weeks.weekly_demand(daily(spark, data_dir)))
+
+
+def demand_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past state of the weekly demand with the time it was known, written as a table."""
+    return store(spark, history.demand_states(typed_order_lines(raw_lines(spark, data_dir))), "demand_states")
+
+
 # ---- features -----------------------------------------------------------------
 
 def demand_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,6 +283,13 @@ def seasonal_stat_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return lagged.select(*SERIES_COLUMNS, *features.STAT_LAGS)
 
 
+def previous_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series row with its product's statistics over the previous week, month and year."""
+    daily_lines = store(spark, daily(spark, data_dir), "daily_lines")
+    series = panel.panel_columns(panel.weekly_panel(daily_lines))
+    return history.previous_period_stats(series.select(*SERIES_COLUMNS), daily_lines)
+
+
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     series, stats = _series_and_stats(spark, data_dir)
     lagged = lag_features(series, stats)

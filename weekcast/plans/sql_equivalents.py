@@ -451,3 +451,46 @@ latest AS (
 )""", """
 SELECT product_code, product_category, week_end, CAST(sum(order_demand) AS BIGINT) AS order_demand
 FROM latest GROUP BY ALL""")
+
+SQL_BY_QUERY["series_quality"] = _with(WEEKLY + """,
+runs AS (
+  SELECT *, row_number() OVER s - row_number() OVER (PARTITION BY product_code, product_category, filled ORDER BY week_end) AS run
+  FROM aligned WINDOW s AS (PARTITION BY product_code, product_category ORDER BY week_end)
+),
+gaps AS (
+  SELECT product_code, product_category, max(n) AS longest FROM (
+    SELECT product_code, product_category, run, count(*) AS n FROM runs WHERE filled GROUP BY ALL) GROUP BY ALL
+)""", """
+    SELECT a.product_code, a.product_category, count(*) AS weeks, avg(CAST(filled AS INTEGER)) AS filled_share,
+           min(week_end) AS first_week, max(week_end) FILTER (NOT filled) AS last_week,
+           coalesce(any_value(g.longest), 0) AS longest_gap,
+           a.product_code IN (SELECT product_code FROM series) AS long_enough
+    FROM aligned a LEFT JOIN gaps g USING (product_code, product_category) GROUP BY a.product_code, a.product_category""")
+
+SQL_BY_QUERY["category_mix_drift"] = _with(WEEKLY + """,
+pairs AS (
+  SELECT product_code, week_end, lag(week_end) OVER (PARTITION BY product_code ORDER BY week_end) AS previous_week_end
+  FROM (SELECT DISTINCT product_code, week_end FROM weekly)
+),
+sides AS (
+  SELECT p.product_code, p.week_end, w.product_category, p.previous_week_end, w.order_demand, NULL AS previous_demand
+  FROM pairs p JOIN weekly w ON w.product_code = p.product_code AND w.week_end = p.week_end
+  UNION ALL
+  SELECT p.product_code, p.week_end, w.product_category, p.previous_week_end, NULL, w.order_demand
+  FROM pairs p JOIN weekly w ON w.product_code = p.product_code AND w.week_end = p.previous_week_end
+),
+both_weeks AS (
+  SELECT product_code, week_end, product_category, previous_week_end, max(order_demand) AS order_demand,
+         max(previous_demand) AS previous_demand
+  FROM sides WHERE previous_week_end IS NOT NULL GROUP BY ALL
+)""", """
+    SELECT * FROM both_weeks
+    QUALIFY bool_or(order_demand IS NULL OR previous_demand IS NULL) OVER (PARTITION BY product_code, week_end)""")
+
+SQL_BY_QUERY["previous_period_stats"] = _with(WEEKLY, "SELECT s.*, " + ", ".join(
+    f"{p}.median_pre_{p}, {p}.min_pre_{p}, {p}.max_pre_{p}" for p in ("week", "month", "year")) + " FROM (SELECT "
+    + _SERIES_COLS + " FROM series) s " + " ".join(f"""
+    LEFT JOIN (SELECT product_code, date_trunc('{p}', order_date) + INTERVAL 1 {p} AS start,
+                      {_MED} AS median_pre_{p}, {_LO} AS min_pre_{p}, {_HI} AS max_pre_{p}
+               FROM daily GROUP BY ALL) {p}
+      ON {p}.product_code = s.product_code AND {p}.start = date_trunc('{p}', s.week_end - 6)""" for p in ("week", "month", "year")))
