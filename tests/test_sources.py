@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from weekcast.plans import forecast
@@ -44,3 +46,29 @@ def test_feature_table_round_trips_through_csv(spark, sf0001):
     assert [f.dataType.simpleString() for f in back.schema] == [f.dataType.simpleString() for f in features.schema]
     assert back.count() == features.count()
     assert back.exceptAll(features.select(*back.columns)).count() == 0
+
+
+def test_csv_text_comes_back_as_it_was(spark):
+    """Files with their columns in different orders, and text that is hard to quote."""
+    names = ["Product_Code", "Warehouse", "Product_Category", "Date", "Order_Demand"]
+    odd = ["a\nb", "a\r\nb", 'say "hi"', '"', "\\", 'x\\"y', " lead and trail ", "one, two", "NA", "null", "Straße ½ 😀", "#1", "a\\nb", "\t"]
+    rows = [[odd[(i + k) % len(odd)] for k in range(5)] for i in range(len(odd))] + [["", "w", "", "", "1"], ["", "", "", "", ""]]
+    folder, expected = tempfile.mkdtemp(prefix="run-"), []
+    for turn, extra in ((0, []), (2, []), (3, ["Comment"])):
+        order = names[turn:] + names[:turn]
+        with open(os.path.join(folder, f"orders-{turn}.csv"), "w", newline="", encoding="utf-8") as fh:
+            writer = csv.writer(fh, quoting=csv.QUOTE_ALL, lineterminator="\n")
+            writer.writerow([*order, *extra])
+            writer.writerows([*(row[names.index(name)] for name in order), *extra] for row in rows)
+        expected += [tuple(value or None for value in row) for row in rows]
+    got = [tuple(r) for r in read_order_csv(spark, folder).collect()]
+    assert sorted(map(str, got)) == sorted(map(str, expected))
+
+
+def test_csv_without_files_or_columns(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    assert read_order_csv(spark, folder).collect() == []
+    with open(os.path.join(folder, "orders.csv"), "w") as fh:
+        fh.write("Product_Code,Warehouse\np,w\n")
+    with pytest.raises(ValueError, match="Order_Demand"):
+        read_order_csv(spark, folder)
