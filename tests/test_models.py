@@ -143,7 +143,7 @@ def test_recursive_forecast_matches_features_of_extended_history(spark, sf0001):
     series = panel.panel_columns(rows).persist()
     per_week = jobs.page_holidays_per_week(spark, sf0001).persist()
     features = build_features(series, stats, per_week).persist()
-    levels, model, _ = forecast._refit(spark, features)
+    levels, model, _ = forecast.refit(spark, features)
     last = series.agg(F.max("week_end")).first()[0]
     p = feat.cyclic_periods(series).first()
     state = initial_states(feat.attach_period_stats(series, stats), [last])

@@ -143,7 +143,7 @@ def holdout_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_FOLDER = "linear_full"
 
 
-def _refit(spark: SparkSession, features: DataFrame, path: str | None = None,
+def refit(spark: SparkSession, features: DataFrame, path: str | None = None,
            levels: list[str] | None = None):
     """Refit on train and test rows together and store the fitted pipeline.
 
@@ -159,7 +159,7 @@ def _refit(spark: SparkSession, features: DataFrame, path: str | None = None,
 
 def refit_full(spark: SparkSession, data_dir: str) -> DataFrame:
     features = stored_features(spark, data_dir)
-    levels, model, _ = _refit(spark, features)
+    levels, model, _ = refit(spark, features)
     return _fit_report(linear.predict(model, features, levels, floor=False))
 
 
@@ -184,7 +184,7 @@ def _features_and_future(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def predict_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     features, future = _features_and_future(spark, data_dir)
-    levels, model, _ = _refit(spark, features)
+    levels, model, _ = refit(spark, features)
     scored = linear.predict(model, future, levels)
     return scored.select(*KEYS, "horizon", "y_pred")
 
@@ -192,7 +192,7 @@ def predict_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the refitted model, load it in a new session and score the future rows."""
     features, future = _features_and_future(spark, data_dir)
-    levels, _, path = _refit(spark, features, output_path(spark, "models", MODEL_FOLDER))
+    levels, _, path = refit(spark, features, output_path(spark, "models", MODEL_FOLDER))
     loaded = PipelineModel.read().session(spark.newSession()).load(path)
     return linear.predict(loaded, future, levels).select(*KEYS, "horizon", "y_pred")
 
@@ -238,44 +238,46 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- the forecast -------------------------------------------------------------------
 
 class History(NamedTuple):
-    """What a forecast starts from: the weekly series with its statistics, the features and the calendar."""
+    """What a forecast starts from: the weekly series with its statistics, and the calendar."""
 
     series: DataFrame
-    with_stats: DataFrame
-    features: DataFrame
-    levels: list[str]
-    per_week: DataFrame
+    stats: DataFrame
+    holidays_per_week: DataFrame
     last_week: dt.date
     p_year: int
     p_week: int
     daily_lines: DataFrame
 
 
-def forecast_history(spark: SparkSession, data_dir: str, keep_daily: bool = False) -> History:
-    """The history of all order lines; with ``keep_daily`` the caller releases the daily lines."""
-    panel_rows, stats, daily_lines = panel.prepared_panel(jobs.raw_lines(spark, data_dir), keep_daily=keep_daily)
+def forecast_history(raw: DataFrame, holidays_per_week: DataFrame, keep_daily: bool = False) -> History:
+    """The history of raw order lines; with ``keep_daily`` the caller releases the daily lines."""
+    panel_rows, stats, daily_lines = panel.prepared_panel(raw, keep_daily=keep_daily)
     series = panel.panel_columns(panel_rows)
-    per_week = store(spark, jobs.page_holidays_per_week(spark, data_dir), "holidays_per_week")
-    features = store(spark, build_features(series, stats, per_week), "features")
     last = series.agg(F.max("week_end"), F.max(F.year("week_end") % 10), F.max(F.weekofyear("week_end"))).first()
-    return History(series, feat.attach_period_stats(series, stats), features, encoding.category_levels(features),
-                   per_week, *last, daily_lines)
+    return History(series, stats, store(raw.sparkSession, holidays_per_week, "holidays_per_week"), *last, daily_lines)
 
 
-def forecast_from(history: History, model: PipelineModel, origins: list[dt.date] | None = None) -> DataFrame:
-    """The four weeks after each origin (by default after the last known week), as known at that time."""
-    states = recursive.initial_states(history.with_stats, origins or [history.last_week]).checkpoint()
-    return recursive.recursive_forecast(states, model, history.levels, history.p_year, history.p_week, history.per_week)
+def history_of(spark: SparkSession, data_dir: str, keep_daily: bool = False) -> History:
+    return forecast_history(jobs.raw_lines(spark, data_dir), jobs.page_holidays_per_week(spark, data_dir), keep_daily)
+
 
+def history_features(history: History) -> tuple[DataFrame, list[str]]:
+    """The stored feature table of a history and its category levels."""
+    table = build_features(history.series, history.stats, history.holidays_per_week)
+    features = store(history.series.sparkSession, table, "features")
+    return features, encoding.category_levels(features)
 
-def refitted_model(spark: SparkSession, history: History) -> PipelineModel:
-    """The linear model fitted on the whole history, also stored."""
-    return _refit(spark, history.features, levels=history.levels)[1]
+
+def forecast_from(history: History, model: PipelineModel, levels: list[str], origins: list[dt.date] | None = None) -> DataFrame:
+    """The four weeks after each origin (by default after the last known week), as known at that time."""
+    with_stats = feat.attach_period_stats(history.series, history.stats)
+    states = recursive.initial_states(with_stats, origins or [history.last_week]).checkpoint()
+    return recursive.recursive_forecast(states, model, levels, history.p_year, history.p_week, history.holidays_per_week)
 
 
 def _forecast(spark: SparkSession, data_dir: str, write: bool = False, with_daily: bool = False):
-    history = forecast_history(spark, data_dir, with_daily)
-    features, levels = history.features, history.levels
+    history = history_of(spark, data_dir, with_daily)
+    features, levels = history_features(history)
     if write:
         baseline = store(spark, scoring.naive_baseline(features), "naive_baseline").first()
         log.info("naive baseline: n=%s msle=%s rmsle=%s", baseline["n"], baseline["msle"], baseline["rmsle"])
@@ -286,7 +288,8 @@ def _forecast(spark: SparkSession, data_dir: str, write: bool = False, with_dail
             F.col("order_demand").cast("double").alias("y_true"), "y_pred")
         overall = scored.agg(F.avg(scoring.msle_terms("y_true", "y_pred"))).scalar()
         store(spark, scored.withColumn("error", overall), "holdout")
-    result = forecast_from(history, refitted_model(spark, history)).select(*KEYS, "horizon", "y_pred")
+    _, model, _ = refit(spark, features, levels=levels)
+    result = forecast_from(history, model, levels).select(*KEYS, "horizon", "y_pred")
     if write:
         result = store(spark, result, "forecast")
     if with_daily:
