@@ -108,7 +108,6 @@ def test_mix():
     tokens, codes = np.array([10.0, 30, 20, 40]), [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
     weights = mixing.rake(tokens, codes, [np.array([.5, .5]), np.array([.7, .3])])
     assert np.allclose(np.bincount(codes[0], weights), [.5, .5]) and np.allclose(np.bincount(codes[1], weights), [.7, .3])
-    assert np.isclose((tokens * mixing.probabilities(tokens, weights, .5)).sum(), 50)
 
 
 def test_mix_keeps_columns(docs):
@@ -119,9 +118,9 @@ def test_mix_keeps_columns(docs):
 def test_languages(spark):
     rng = random.Random(4)
     rows = [(i, " ".join("".join(rng.choices("abcd" if i % 2 else "wxyz", k=4)) for _ in range(30)), "ab" if i % 2 else "wx") for i in range(60)]
-    docs = spark.createDataFrame([*rows, (90, None, "ab"), (91, "12", "ab")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (90, None, "ab"), (91, "12", "ab"), (92, "\u0301 \u0302", "ab")], "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang_pred for r in language_id.predict_languages(docs).collect()}
-    assert all(found[i] == lang for i, _, lang in rows) and found[90] == found[91] == "und"
+    assert all(found[i] == lang for i, _, lang in rows) and found[90] == found[91] == found[92] == "und"
 
 
 def test_main_text(spark):

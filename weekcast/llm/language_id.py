@@ -33,8 +33,8 @@ _BLOCK = 8192
 
 @cache
 def _letter_table() -> np.ndarray:
-    """True for every code point that is a letter or a combining mark."""
-    return np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), dtype=bool, count=0x110000)
+    """2 for every code point that is a letter, 1 for a combining mark, 0 for others."""
+    return np.fromiter(("ML".find(unicodedata.category(chr(c))[0]) + 1 for c in range(0x110000)), dtype=np.uint8, count=0x110000)
 
 
 class Encoder:
@@ -48,10 +48,10 @@ class Encoder:
     def trigrams(self, text: str) -> np.ndarray:
         """Codes of all letter trigrams, with one blank (0) between and around words; none without letters."""
         points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype=np.uint32)
-        letters = self.letters[points]
-        if not letters.any():
+        kinds = self.letters[points]
+        if not (kinds == 2).any():
             return np.empty(0, dtype=np.int64)
-        codes = np.where(letters, points % (_LETTER_VECTORS - 1) + 1, 0).astype(np.int64)
+        codes = np.where(kinds > 0, points % (_LETTER_VECTORS - 1) + 1, 0).astype(np.int64)
         codes = np.concatenate([[0], codes, [0]])
         codes = codes[np.concatenate([[True], (codes[1:] > 0) | (codes[:-1] > 0)])]
         return (codes[:-2] * _LETTER_VECTORS + codes[1:-1]) * _LETTER_VECTORS + codes[2:]

@@ -105,4 +105,4 @@ def with_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     placed = _leaves(docs, shards).groupBy("doc_id", "copy").agg(F.min("shard").alias("shard"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"))
     return rows.join(placed, rows.id.eqNullSafe(placed.doc_id) & (rows.key == placed["copy"])).select(
-        *(F.col(f"row.`{c}`") for c in docs.columns if c != "shard"), "shard")
+        *(F.col(f"row.`{c}`") for c in docs.columns if c.lower() != "shard"), "shard")
