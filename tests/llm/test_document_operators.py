@@ -131,6 +131,19 @@ def test_main_text(spark):
     assert texts == {1: "Title A long & full paragraph of text. The end of the text.", 2: "", 3: ""}
 
 
+def test_main_text_of_pages_with_misleading_names():
+    """Class names say what a page has or lacks, builders call every part a widget, and tags are left open."""
+    said = "A long sentence of the article, which says something that matters to its readers."
+    text = " ".join([said] * 4)
+    body = "".join(f"<p>{said}</p>" for _ in range(4))
+    for page in (f"<div class='elementor-widget-container'>{body}</div>", f"<div class='ad-free'>{body}</div>",
+                 f"<div class='site no-sidebar'><article>{body}</article><div class='sidebar'>Links</div></div>",
+                 f"<article><p class='notice'>Note this.{body.replace('</p>', '')}</article>", f"<title>T</title><article>{body}</article>",
+                 f"<div class='post'>{body}</div><div id='comments'>{body}{body}</div>", f"<div class='promo'><main>{body}</main></div>",
+                 f"<article>{body}</article><div class='comments'><article>{body}{body}</article></div>"):
+        assert main_text.main_text(f"<html><body>{page}</body></html>") == text
+
+
 def test_main_text_without_article_element():
     rng = random.Random(7)
     start, rest = _sentence(rng, 25), [_sentence(rng, 25) for _ in range(3)]

@@ -20,21 +20,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # Elements whose content is never text of the page.
-HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "button", "textarea"}
+HIDDEN = {"head", "title", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "button", "textarea"}
 # Elements that hold page furniture.
 FURNITURE = {"nav", "footer", "aside", "dialog", "menu"}
-# Words of class, id and role attributes that mark page furniture.
+# Words of class, id and role attributes that hint at page furniture.
 FURNITURE_WORDS = {
     "ad", "ads", "advert", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "hidden", "masthead",
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion",
-    "related", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "related", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar",
 }
+# A name with one of these words says what a page has or lacks, not what the element is.
+MODIFIERS = {"no", "non", "not", "has", "with", "without", "free"}
+COMMENT_WORDS = {"comment", "comments", "disqus"}
 BLOCKS = {
     "address", "blockquote", "br", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
     "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody",
     "td", "tfoot", "th", "thead", "tr", "ul", "article", "body", "html", "form",
 } | FURNITURE
+# Open elements that the start of another one closes.
+_ROWS, _TERMS = {"td", "th", "tr", "tbody", "tfoot", "thead"}, {"dt", "dd"}
+ENDS = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _ROWS, "th": _ROWS, "tr": _ROWS - {"td", "th"}}
 _VOID = {"br", "hr"}
 _LOOSE = {"p", "li", "dt", "dd", "td", "th", "tr", "h1", "h2", "h3", "h4", "h5", "h6"}
 _ARTICLE = {"article", "main"}
@@ -58,6 +64,8 @@ class Lines(HTMLParser):
         self.lines: list[Line] = []
         # Element 0 is the page itself; a parent always has a smaller number.
         self.names, self.parents = [""], [-1]
+        # Words that hint at furniture, per element.
+        self.hints: list[set[str]] = [set()]
         # The outermost form around each element, 0 if there is none.
         self.forms = [0]
         self._open: list[tuple[str, bool, int]] = [("", False, 0)]
@@ -76,17 +84,22 @@ class Lines(HTMLParser):
             self._tags = 0
         self._text = []
 
-    def _is_furniture(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in HIDDEN or tag in FURNITURE or tag == "header" and not any(self._depth[a] for a in _ARTICLE):
-            return True
+    def _is_furniture(self, tag: str, attributes: dict[str, str | None]) -> bool:
+        return (tag in HIDDEN or tag in FURNITURE or tag == "header" and not any(self._depth[a] for a in _ARTICLE)
+                or "hidden" in attributes and tag not in _ARTICLE and tag not in ("body", "html"))
+
+    def _hints(self, tag: str, attributes: dict[str, str | None]) -> set[str]:
         if tag in _ARTICLE or tag in ("body", "html"):
-            return False
-        values = dict(attributes)
-        marks = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()
-        return "hidden" in values or not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks))
+            return set()
+        names = " ".join(attributes.get(k) or "" for k in ("class", "id", "role")).lower().split()
+        words = [set(re.split(r"[^a-z]+", name)) for name in names]
+        return {"widget"} & set(names) | {w for found in words if found.isdisjoint(MODIFIERS) for w in found & FURNITURE_WORDS}
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self._tags += 1
+        if tag in ENDS.get(self._open[-1][0], ()):
+            self.handle_endtag(self._open[-1][0])
+            self._tags -= 1
         if tag in BLOCKS:
             self.end_line()
             if tag in _VOID or tag in _LOOSE and not attributes:
@@ -95,12 +108,14 @@ class Lines(HTMLParser):
             self.end_line()
         else:
             return
-        furniture = self._is_furniture(tag, attributes)
-        if tag in _LOOSE and not furniture:
+        values = dict(attributes)
+        furniture, hints = self._is_furniture(tag, values), self._hints(tag, values)
+        if tag in _LOOSE and not furniture and not hints:
             return
         _, skipped, parent = self._open[-1]
         self.names.append(tag)
         self.parents.append(parent)
+        self.hints.append(hints)
         self.forms.append(self.forms[parent] or (len(self.names) - 1) * (tag == "form"))
         self._open.append((tag, skipped or furniture, len(self.names) - 1))
         self._depth[tag] += 1
@@ -116,11 +131,12 @@ class Lines(HTMLParser):
             self.end_line()
         if self._depth[tag]:
             self.end_line()
-            closed, skipped = "", self._open[-1][1]
+            closed, hinted, skipped = "", False, self._open[-1][1]
             while closed != tag:
-                closed = self._open.pop()[0]
+                closed, _, element = self._open.pop()
                 self._depth[closed] -= 1
-            if skipped and not self._open[-1][1]:
+                hinted |= bool(self.hints[element])
+            if hinted or skipped and not self._open[-1][1]:
                 # The tags of furniture say nothing about the text behind it.
                 self._tags = 0
 
@@ -132,13 +148,43 @@ class Lines(HTMLParser):
         return self.rawdata.find(">", i) + 1 or -1
 
 
-def _without_forms(page: Lines) -> list[Line]:
-    """The lines outside forms; a form with most of the text stays, since some pages lie in one form as a whole."""
+def _summed(page: Lines, lines: list[Line]) -> list[int]:
+    """The characters of the lines within each element."""
+    held = [0] * len(page.names)
+    for line in lines:
+        held[line.element] += len(line.text)
+    for element in range(len(held) - 1, 0, -1):
+        held[page.parents[element]] += held[element]
+    return held
+
+
+def _within(page: Lines, chosen: list[bool]) -> list[bool]:
+    """Whether each element is a chosen one or inside one."""
+    inside = list(chosen)
+    for element in range(1, len(inside)):
+        inside[element] |= inside[page.parents[element]]
+    return inside
+
+
+def _without_furniture(page: Lines) -> list[Line]:
+    """The lines outside elements whose names hint at furniture, and outside forms.
+
+    An element around most of the page's text is no furniture, whatever its name,
+    unless there is an article outside it, or it is a list of comments. A form
+    with most of the text stays, since some pages lie in one form as a whole.
+    """
+    held = _summed(page, page.lines)
+    in_article = _within(page, [name in _ARTICLE for name in page.names])
+    articles = _summed(page, [line for line in page.lines if in_article[line.element]])
+    furniture = [bool(hints) and not (held[e] > held[0] / 2 and articles[e] == articles[0] and (articles[e] > 0 or hints.isdisjoint(COMMENT_WORDS)))
+                 for e, hints in enumerate(page.hints)]
+    hidden = _within(page, furniture)
+    lines = [line for line in page.lines if not hidden[line.element]]
     sizes: Counter[int] = Counter()
-    for line in page.lines:
+    for line in lines:
         sizes[page.forms[line.element]] += len(line.text)
     kept = {0} | {form for form, size in sizes.items() if size > sizes.total() / 2}
-    return [line for line in page.lines if page.forms[line.element] in kept]
+    return [line for line in lines if page.forms[line.element] in kept]
 
 
 def content_lines(lines: list[Line]) -> np.ndarray:
@@ -161,23 +207,17 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lines = _without_forms(page)
+    lines = _without_furniture(page)
     if not lines:
         return ""
-    held = [0] * len(page.names)
-    for line, chosen in zip(lines, content_lines(lines), strict=True):
-        held[line.element] += len(line.text) * bool(chosen)
-    for element in range(len(held) - 1, 0, -1):
-        held[page.parents[element]] += held[element]
+    held = _summed(page, [line for line, chosen in zip(lines, content_lines(lines), strict=True) if chosen])
     root = max(e for e, size in enumerate(held) if size >= _MOST * held[0])
     above = root
     while above > 0 and page.names[above] not in _ARTICLE:
         above = page.parents[above]
     # Without an article element, the text may be spread over several elements side by side.
     root = above if above > 0 else max(e for e, size in enumerate(held) if size == held[0])
-    within = [False] * len(held)
-    for element in range(len(held)):
-        within[element] = element == root or element > 0 and within[page.parents[element]]
+    within = _within(page, [element == root for element in range(len(held))])
     return " ".join(line.text for line in lines if within[line.element])
 
 
