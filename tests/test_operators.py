@@ -281,3 +281,6 @@ def test_approx_distinct_counts_estimate_and_exact_small(spark):
     r = approx_distinct_counts(df).first()
     assert abs(r.n_products - n) <= 0.05 * n
     assert (r.n_warehouses, r.n_categories, r.n_lines) == (4, 97, n)
+    few = df.limit(3)
+    few = few.withColumn("product_code", F.lit("")).unionByName(few.withColumn("product_code", F.lit("p")))
+    assert approx_distinct_counts(few).first().n_products == 2

@@ -195,7 +195,10 @@ SKETCH_BITS = 15
 
 
 def approx_distinct_counts(daily: DataFrame) -> DataFrame:
-    """Distinct products, warehouses and categories from one pass of theta sketches."""
+    """Distinct products, warehouses and categories from one pass of theta sketches.
+
+    The sketch ignores empty text, so each code is counted with a mark before it.
+    """
     columns = {"n_products": "product_code", "n_warehouses": "warehouse", "n_categories": "product_category"}
-    return daily.agg(*[F.theta_sketch_estimate(F.theta_sketch_agg(c, SKETCH_BITS)).alias(name)
+    return daily.agg(*[F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), c), SKETCH_BITS)).alias(name)
                        for name, c in columns.items()], F.count(F.lit(1)).alias("n_lines"))
