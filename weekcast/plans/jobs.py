@@ -88,9 +88,9 @@ def upsert_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every order line, kept in a store that is
     merged file by file in arrival order (pending files only on a rerun)."""
     raw, batches = raw_lines(spark, data_dir), tables.read_order_batches(spark, data_dir)
-    files = delivered_files(typed_order_lines(raw).select(*TYPED_COLUMNS), batches)
+    files = materialize(delivered_files(typed_order_lines(raw).select(*TYPED_COLUMNS), batches))
     store_ = CurrentLineStore.for_files(spark, _store_root(spark, "current_lines", data_dir), files)
-    store_.apply_files(raw, batches)
+    store_.apply_files(raw, batches, files=files)
     return store_.current().select(*TYPED_COLUMNS)
 
 
@@ -98,8 +98,9 @@ def ingest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files loaded in arrival order into a clean table, invalid
     loads set aside in a quarantine table with their reason."""
     raw, batches = raw_lines(spark, data_dir), tables.read_order_batches(spark, data_dir)
-    ingest = FileIngest.for_files(spark, _store_root(spark, "ingest", data_dir), delivered_files(raw, batches))
-    ingest.run(raw, batches)
+    files = materialize(delivered_files(raw, batches))
+    ingest = FileIngest.for_files(spark, _store_root(spark, "ingest", data_dir), files)
+    ingest.run(raw, batches, files=files)
     return ingest.clean()
 
 

@@ -116,8 +116,12 @@ def pending_files(files: DataFrame, done: DataFrame) -> list:
 
 def of_files(lines: DataFrame, ids: list) -> DataFrame:
     """The lines of the given files; None stands for lines without a file id."""
-    wanted = F.col("batch_id").isin([i for i in ids if i is not None])
-    return lines.where(wanted | F.col("batch_id").isNull() if None in ids else wanted)
+    wanted = lines.sparkSession.createDataFrame([(i,) for i in ids], "_wanted long")
+    return lines.join(wanted, F.col("batch_id").eqNullSafe(F.col("_wanted")), "left_semi")
+
+
+def _content(files: list) -> dict:
+    return {f["batch_id"]: (f["n_rows"], f["checksum"]) for f in files}
 
 
 class _LoggedStore:
@@ -155,13 +159,13 @@ class FileIngest(_LoggedStore):
         self.quarantine_path = f"{self.root}/quarantine"
 
     def run(self, raw: DataFrame, batches: DataFrame, files_per_step: int | None = None,
-            max_files: int | None = None) -> int:
+            max_files: int | None = None, files: DataFrame | None = None) -> int:
         """Load pending files in arrival order; returns the number loaded.
 
         All of them are loaded in one pass over ``raw``, unless ``files_per_step``
-        asks for smaller steps.
+        asks for smaller steps. ``files`` is the list of delivered files, if it is known.
         """
-        pending = pending_files(delivered_files(raw, batches), self.log())
+        pending = pending_files(delivered_files(raw, batches) if files is None else files, self.log())
         if max_files is not None:
             pending = pending[:max_files]
         step = files_per_step or max(len(pending), 1)
@@ -233,29 +237,36 @@ class CurrentLineStore(_LoggedStore):
             return self.spark.createDataFrame([], _typed_schema())
         return self.spark.read.schema(_typed_schema()).parquet(self._snapshot_path(version))
 
-    def merge(self, typed_loads: DataFrame, batch_ids: list[int]) -> int:
-        """Merge the loads of ``batch_ids`` and commit a new snapshot."""
+    def merge(self, typed_loads: DataFrame, batch_ids: list[int], content: dict | None = None) -> int:
+        """Merge the loads of ``batch_ids`` and commit a new snapshot.
+
+        ``content`` gives each file's row count and checksum, if they are known.
+        """
         version = self.version() + 1
         loads = typed_loads.select(*TYPED_COLUMNS)
         merged = current_lines(self.current().unionByName(loads))
         merged.select(*TYPED_COLUMNS).write.mode("overwrite").parquet(self._snapshot_path(version))
         now = _now()
-        content = {r["batch_id"]: (r["n_rows"], r["checksum"])
-                   for r in delivered_files(loads, self.spark.createDataFrame([], "batch_id long, arrived_at timestamp")).collect()}
+        if content is None:
+            unlisted = self.spark.createDataFrame([], "batch_id long, arrived_at timestamp")
+            content = _content(delivered_files(loads, unlisted).collect())
         rows = [(version, b, *content.get(b, (0, 0)), now) for b in batch_ids]
         self.spark.createDataFrame(rows, VERSION_LOG_SCHEMA).write.mode("append").parquet(self.log_path)
         self._version = version
         return version
 
-    def apply_files(self, raw: DataFrame, batches: DataFrame, files_per_step: int | None = None) -> int:
+    def apply_files(self, raw: DataFrame, batches: DataFrame, files_per_step: int | None = None,
+                    files: DataFrame | None = None) -> int:
         """Apply pending files in arrival order, ``files_per_step`` per snapshot
-        (all pending files in one snapshot by default)."""
+        (all pending files in one snapshot by default). ``files`` is the list of
+        delivered files, if it is known."""
         typed = typed_order_lines(raw).select(*TYPED_COLUMNS)
-        pending = pending_files(delivered_files(typed, batches), self.log())
+        pending = pending_files(delivered_files(typed, batches) if files is None else files, self.log())
         step = files_per_step or max(len(pending), 1)
         for start in range(0, len(pending), step):
-            ids = [r["batch_id"] for r in pending[start:start + step]]
-            self.merge(of_files(typed, ids), ids)
+            part = pending[start:start + step]
+            ids = [r["batch_id"] for r in part]
+            self.merge(of_files(typed, ids), ids, _content(part))
         return len(pending)
 
     def replay(self, raw: DataFrame, batch_id: int) -> int:
