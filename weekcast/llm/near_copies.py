@@ -24,6 +24,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 
+# Texts whose samples agree less often than this are hardly ever as similar as they need to be.
+_WORTH_COMPARING = 0.65
+_BLOCK_TEXTS = 128
+
 _CELL_BITS = 18
 _TABLE_BITS = 13
 _MAX_ROWS = 2048
@@ -114,15 +118,17 @@ def _band_keys(rarity) -> Callable:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler, odd = Sampler(), np.arange(1, 2 * BANDS * ROWS, 2, dtype=np.uint64).reshape(BANDS, ROWS)
         for batch in batches:
-            keys = []
+            keys, prints = [], []
             for found in _document_shingles(batch.column("text")):
                 if len(found):
                     rows = mix(sampler(*weighted(found, rarity.value))).reshape(BANDS, ROWS)
                     keys.append(mix((rows * odd).sum(axis=1, dtype=np.uint64)).view(np.int64))
+                    prints.append(rows.astype(np.uint8).tobytes())
                 else:
                     keys.append(None)
-            yield pa.record_batch([batch.column("doc_id"), batch.column("node"), pa.array(keys, pa.list_(pa.int64()))],
-                                  names=["doc_id", "node", "keys"])
+                    prints.append(None)
+            yield pa.record_batch([batch.column("doc_id"), batch.column("node"), pa.array(keys, pa.list_(pa.int64())), pa.array(prints, pa.binary())],
+                                  names=["doc_id", "node", "keys", "prints"])
     return sign
 
 
@@ -171,6 +177,62 @@ def _verified(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     return sides.mapInArrow(compare, "a binary, b binary, similarity double").where(F.col("similarity") >= SIMILARITY)
 
 
+def _open_buckets(signed: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the buckets that still hold several classes, in pairs of blocks.
+
+    Any two members of a bucket are in one row, and a bucket of any size is
+    spread over many rows.
+    """
+    texts = signed.where("keys is not null").groupBy("node").agg(F.first("keys").alias("keys"), F.first("prints").alias("prints"))
+    members = texts.join(components, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), "keys", "prints", F.posexplode("keys").alias("band", "key"))
+    several = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    # The two members of a bucket of two have been compared.
+    open_ = members.join(several.where("n > 2 and low != high").select("key", F.ceil(F.col("n") / _BLOCK_TEXTS).alias("blocks")), "key")
+    placed = open_.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    return placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
+        "key", "band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "node", "component", "keys", "prints")
+
+
+def _late_links(signed: DataFrame, components: DataFrame, docs: DataFrame, rarity) -> DataFrame:
+    """Links between classes that the hubs of their buckets missed."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = [link for i in range(batch.num_rows) for link in _links_between(batch.column("band")[i].as_py(), batch.column("members")[i].values, rarity.value)]
+            yield pa.record_batch([pa.array([link[k] for link in links], pa.binary()) for k in (0, 1)], names=["a", "b"])
+
+    placed = materialize(_open_buckets(signed, components))
+    wanted = placed.select("node").distinct()
+    texts = docs.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    rows = placed.join(texts, "node").groupBy("key", "band", "one", "two").agg(
+        F.collect_list(F.struct("node", "component", "keys", "prints", "block", "text")).alias("members"))
+    return rows.select("band", "members").mapInArrow(compare, "a binary, b binary")
+
+
+def _links_between(band: int, members: pa.StructArray, rarity: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """Links that join the classes of a row's members; each pair is looked at in its first shared band only."""
+    nodes, classes = (members.field(name).to_pylist() for name in ("node", "component"))
+    keys = members.field("keys").flatten().to_numpy().reshape(len(nodes), BANDS)
+    prints = np.frombuffer(b"".join(members.field("prints").to_pylist()), dtype=np.uint8).reshape(len(nodes), -1)
+    blocks, codes = members.field("block").to_numpy(), np.unique(np.array([c.hex() for c in classes]), return_inverse=True)[1]
+    pairs = []
+    for i in range(len(nodes) - 1):
+        rest = slice(i + 1, None)
+        alike = (prints[rest] == prints[i]).mean(axis=1)
+        apart = (blocks[rest] != blocks[i]) | (blocks.min() == blocks.max())
+        first = (keys[rest] == keys[i]).argmax(axis=1) == band
+        pairs += [(-alike[j], i, i + 1 + j) for j in np.flatnonzero((codes[rest] != codes[i]) & apart & first & (alike >= _WORTH_COMPARING))]
+    found = {}
+    for _, i, j in sorted(pairs):
+        if codes[i] != codes[j]:
+            for k in (i, j):
+                if k not in found:
+                    found[k] = weighted(next(_document_shingles(members.field("text").slice(k, 1))), rarity)
+            if weighted_jaccard(found[i], found[j]) >= SIMILARITY:
+                codes[codes == codes[j]] = codes[i]
+                yield nodes[i], nodes[j]
+
+
 def _node():
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
@@ -187,11 +249,13 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", _node().alias("node"))
     rarity = docs.sparkSession.sparkContext.broadcast(rarity_table(docs))
-    signed = materialize(docs.mapInArrow(_band_keys(rarity), "doc_id long, node binary, keys array<long>"))
+    signed = materialize(docs.mapInArrow(_band_keys(rarity), "doc_id long, node binary, keys array<long>, prints binary"))
     pairs = materialize(_candidates(signed))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = materialize(docs.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
-    components = materialize(connected_components(_verified(pairs, texts, rarity)))
+    links = materialize(_verified(pairs, texts, rarity).select("a", "b"))
+    late = _late_links(signed, materialize(connected_components(links)), docs, rarity)
+    components = materialize(connected_components(links.unionByName(late)))
     placed = signed.select("doc_id", "node").join(components, "node", "left").select(
         "doc_id", "node", F.coalesce("component", "node").alias("class"))
     classes = placed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
