@@ -194,43 +194,63 @@ def _open_buckets(signed: DataFrame, components: DataFrame) -> DataFrame:
         "key", "band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "node", "component", "keys", "prints")
 
 
-def _late_links(signed: DataFrame, components: DataFrame, docs: DataFrame, rarity) -> DataFrame:
-    """Links between classes that the hubs of their buckets missed."""
+def _late_links(signed: DataFrame, components: DataFrame, texts: DataFrame, rarity) -> DataFrame:
+    """Links between classes that the hubs of their buckets missed.
+
+    Samples tell which members may be similar; only their texts are read.
+    """
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [_worth_comparing(batch.column("band")[i].as_py(), batch.column("members")[i].values) for i in range(batch.num_rows)]
+            kept = [i for i, found in enumerate(pairs) if found]
+            rows = [sorted({m for _, *pair in pairs[i] for m in pair}) for i in kept]
+            nodes = [batch.column("members")[i].values.field("node").take(pa.array(r)).to_pylist() for i, r in zip(kept, rows, strict=True)]
+            yield pa.record_batch([*(batch.column(c).take(pa.array(kept, pa.int64())) for c in row), pa.array(nodes, pa.list_(pa.binary()))],
+                                  names=[*row, "nodes"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = [link for i in range(batch.num_rows) for link in _links_between(batch.column("band")[i].as_py(), batch.column("members")[i].values, rarity.value)]
             yield pa.record_batch([pa.array([link[k] for link in links], pa.binary()) for k in (0, 1)], names=["a", "b"])
 
+    row = ["key", "band", "one", "two"]
+    about = ["node", "component", "keys", "prints", "block"]
     placed = materialize(_open_buckets(signed, components))
-    wanted = placed.select("node").distinct()
-    texts = docs.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    rows = placed.join(texts, "node").groupBy("key", "band", "one", "two").agg(
-        F.collect_list(F.struct("node", "component", "keys", "prints", "block", "text")).alias("members"))
-    return rows.select("band", "members").mapInArrow(compare, "a binary, b binary")
+    rows = placed.groupBy(*row).agg(F.collect_list(F.struct(*about)).alias("members"))
+    involved = materialize(rows.mapInArrow(candidates, "key long, band int, one long, two long, nodes array<binary>").select(*row, F.explode("nodes").alias("node")))
+    members = placed.join(involved, [*row, "node"]).join(texts, "node").groupBy(*row).agg(F.collect_list(F.struct(*about, "text")).alias("members"))
+    return members.select("band", "members").mapInArrow(compare, "a binary, b binary")
 
 
-def _links_between(band: int, members: pa.StructArray, rarity: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
-    """Links that join the classes of a row's members; each pair is looked at in its first shared band only."""
-    nodes, classes = (members.field(name).to_pylist() for name in ("node", "component"))
-    keys = members.field("keys").flatten().to_numpy().reshape(len(nodes), BANDS)
-    prints = np.frombuffer(b"".join(members.field("prints").to_pylist()), dtype=np.uint8).reshape(len(nodes), -1)
-    blocks, codes = members.field("block").to_numpy(), np.unique(np.array([c.hex() for c in classes]), return_inverse=True)[1]
-    pairs = []
-    for i in range(len(nodes) - 1):
+def _classes(members: pa.StructArray) -> np.ndarray:
+    return members.field("component").dictionary_encode().indices.to_numpy().copy()
+
+
+def _worth_comparing(band: int, members: pa.StructArray) -> list[tuple[float, int, int]]:
+    """Pairs of different classes that may be similar, the likeliest first; each pair in its first shared band only."""
+    keys = members.field("keys").flatten().to_numpy().reshape(len(members), BANDS)
+    prints = np.frombuffer(b"".join(members.field("prints").to_pylist()), dtype=np.uint8).reshape(len(members), -1)
+    blocks, classes, pairs = members.field("block").to_numpy(), _classes(members), []
+    for i in range(len(members) - 1):
         rest = slice(i + 1, None)
         alike = (prints[rest] == prints[i]).mean(axis=1)
         apart = (blocks[rest] != blocks[i]) | (blocks.min() == blocks.max())
         first = (keys[rest] == keys[i]).argmax(axis=1) == band
-        pairs += [(-alike[j], i, i + 1 + j) for j in np.flatnonzero((codes[rest] != codes[i]) & apart & first & (alike >= _WORTH_COMPARING))]
-    found = {}
-    for _, i, j in sorted(pairs):
-        if codes[i] != codes[j]:
+        pairs += [(-alike[j], i, i + 1 + j) for j in np.flatnonzero((classes[rest] != classes[i]) & apart & first & (alike >= _WORTH_COMPARING))]
+    return sorted(pairs)
+
+
+def _links_between(band: int, members: pa.StructArray, rarity: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """Links that join the classes of a row's members."""
+    classes, nodes, found = _classes(members), members.field("node"), {}
+    for _, i, j in _worth_comparing(band, members):
+        if classes[i] != classes[j]:
             for k in (i, j):
                 if k not in found:
                     found[k] = weighted(next(_document_shingles(members.field("text").slice(k, 1))), rarity)
             if weighted_jaccard(found[i], found[j]) >= SIMILARITY:
-                codes[codes == codes[j]] = codes[i]
-                yield nodes[i], nodes[j]
+                classes[classes == classes[j]] = classes[i]
+                yield nodes[i].as_py(), nodes[j].as_py()
 
 
 def _node():
@@ -254,7 +274,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = materialize(docs.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
     links = materialize(_verified(pairs, texts, rarity).select("a", "b"))
-    late = _late_links(signed, materialize(connected_components(links)), docs, rarity)
+    late = _late_links(signed, materialize(connected_components(links)), texts, rarity)
     components = materialize(connected_components(links.unionByName(late)))
     placed = signed.select("doc_id", "node").join(components, "node", "left").select(
         "doc_id", "node", F.coalesce("component", "node").alias("class"))
