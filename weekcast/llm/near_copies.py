@@ -26,7 +26,7 @@ BANDS, ROWS = 16, 4
 
 # Texts whose samples agree less often than this are hardly ever as similar as they need to be.
 _WORTH_COMPARING = 0.65
-_BLOCK_TEXTS = 128
+_BLOCK_TEXTS = 1024
 
 _CELL_BITS = 18
 _TABLE_BITS = 13
@@ -178,24 +178,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
 
 
 def _open_buckets(signed: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of the buckets that still hold several classes, in pairs of blocks.
-
-    Any two members of a bucket are in one row, and a bucket of any size is
-    spread over many rows.
-    """
+    """Members of the buckets that still hold several classes, dealt to blocks."""
     texts = signed.where("keys is not null").groupBy("node").agg(F.first("keys").alias("keys"), F.first("prints").alias("prints"))
     members = texts.join(components, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"), "keys", "prints", F.posexplode("keys").alias("band", "key"))
     several = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     # The two members of a bucket of two have been compared.
     open_ = members.join(several.where("n > 2 and low != high").select("key", F.ceil(F.col("n") / _BLOCK_TEXTS).alias("blocks")), "key")
-    placed = open_.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    return open_.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+
+
+def _block_pairs(placed: DataFrame) -> DataFrame:
+    """Every member once for each pair of blocks that its own is part of, so that any two members of a bucket meet."""
     return placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
         "key", "band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "node", "component", "keys", "prints")
 
 
 def _late_links(signed: DataFrame, components: DataFrame, texts: DataFrame, rarity) -> DataFrame:
-    """Links between classes that the hubs of their buckets missed.
+    """Pairs of classes with a link that the hubs of their buckets missed.
 
     Samples tell which members may be similar; only their texts are read.
     """
@@ -215,7 +215,7 @@ def _late_links(signed: DataFrame, components: DataFrame, texts: DataFrame, rari
 
     row = ["key", "band", "one", "two"]
     about = ["node", "component", "keys", "prints", "block"]
-    placed = materialize(_open_buckets(signed, components))
+    placed = _block_pairs(materialize(_open_buckets(signed, components)))
     rows = placed.groupBy(*row).agg(F.collect_list(F.struct(*about)).alias("members"))
     involved = materialize(rows.mapInArrow(candidates, "key long, band int, one long, two long, nodes array<binary>").select(*row, F.explode("nodes").alias("node")))
     members = placed.join(involved, [*row, "node"]).join(texts, "node").groupBy(*row).agg(F.collect_list(F.struct(*about, "text")).alias("members"))
@@ -241,8 +241,8 @@ def _worth_comparing(band: int, members: pa.StructArray) -> list[tuple[float, in
 
 
 def _links_between(band: int, members: pa.StructArray, rarity: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
-    """Links that join the classes of a row's members."""
-    classes, nodes, found = _classes(members), members.field("node"), {}
+    """Pairs of classes that a link between a row's members joins."""
+    classes, names, found = _classes(members), members.field("component"), {}
     for _, i, j in _worth_comparing(band, members):
         if classes[i] != classes[j]:
             for k in (i, j):
@@ -250,7 +250,7 @@ def _links_between(band: int, members: pa.StructArray, rarity: np.ndarray) -> It
                     found[k] = weighted(next(_document_shingles(members.field("text").slice(k, 1))), rarity)
             if weighted_jaccard(found[i], found[j]) >= SIMILARITY:
                 classes[classes == classes[j]] = classes[i]
-                yield nodes[i].as_py(), nodes[j].as_py()
+                yield names[i].as_py(), names[j].as_py()
 
 
 def _node():
@@ -273,11 +273,11 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     pairs = materialize(_candidates(signed))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = materialize(docs.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
-    links = materialize(_verified(pairs, texts, rarity).select("a", "b"))
-    late = _late_links(signed, materialize(connected_components(links)), texts, rarity)
-    components = materialize(connected_components(links.unionByName(late)))
+    components = materialize(connected_components(_verified(pairs, texts, rarity)))
+    joined = connected_components(_late_links(signed, components, texts, rarity)).toDF("class", "joined")
     placed = signed.select("doc_id", "node").join(components, "node", "left").select(
-        "doc_id", "node", F.coalesce("component", "node").alias("class"))
+        "doc_id", "node", F.coalesce("component", "node").alias("class")).join(joined, "class", "left").select(
+        "doc_id", "node", F.coalesce("joined", "class").alias("class"))
     classes = placed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return placed.join(classes, "class").select("doc_id", "node", "class_id", "class_size")
 
