@@ -77,12 +77,12 @@ def latest_week(weekly: DataFrame) -> Column:
     return weekly.agg(F.max("week_end")).scalar()
 
 
-def align_series_end(weekly: DataFrame) -> DataFrame:
-    """Fill gaps and extend every series with zero weeks to the latest week of any series.
+def align_series_end(weekly: DataFrame, last: Column | None = None) -> DataFrame:
+    """Fill gaps and extend every series with zero weeks to ``last``, by default the latest week of any series.
 
     Starts are never moved earlier, so all series end on the same Sunday.
     """
-    return _pad(weekly, latest_week(weekly))
+    return _pad(weekly, latest_week(weekly) if last is None else last)
 
 
 def min_history(series: DataFrame, n: int = MIN_HISTORY_WEEKS) -> DataFrame:

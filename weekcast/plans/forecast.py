@@ -114,7 +114,12 @@ def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str):
-    split, train, test = train_test(spark, data_dir)
+    return score_test_year(_split(spark, data_dir))
+
+
+def score_test_year(split: DataFrame):
+    """Fit on the train rows and predict the test rows: (split, levels, model, predictions)."""
+    train, test = (split.where(F.col("split") == part) for part in ("train", "test"))
     levels = encoding.category_levels(split)
     model = linear.fit_linear(train, levels)
     scored = linear.predict(model, test, levels).select(
