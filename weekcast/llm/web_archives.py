@@ -186,7 +186,9 @@ def normalise(entries: DataFrame, folder: str, revisits: DataFrame) -> DataFrame
                         offset += len(member)
                 yield _batch([(f"{name}.warc.gz", f"{name}.idx")], "archive string, index string")
 
-    return materialize(archives.repartition("archive").select("archive", "numbers", "refers_to").mapInArrow(
+    # A task for each archive: by a key, the few short names would be merged into one task.
+    tasks = max(1, entries.select("archive").distinct().count())
+    return materialize(archives.repartition(tasks).select("archive", "numbers", "refers_to").mapInArrow(
         rewrite, "archive string, index string"))
 
 
