@@ -102,3 +102,20 @@ def test_replaced_files_open_a_new_store(spark):
     ingest = FileIngest.for_files(spark, root, delivered_files(changed, batches))
     ingest.run(changed, batches)
     assert {r.line_id for r in ingest.clean().collect()} == {1}
+
+
+def test_each_delivered_file_is_written_by_one_task(spark):
+    """Made-up lines of 12 delivered files, spread over all input partitions."""
+    raw = spark.range(2400).repartition(8).selectExpr(
+        "id line_id", "id % 12 batch_id", "'P' product_code", "'W' warehouse", "'C' product_category",
+        "'2016/1/4' order_date", "'5' order_demand", "timestamp'2016-01-10' loaded_at")
+    root = tempfile.mkdtemp(prefix="run-")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        ingest = FileIngest(spark, root)
+        ingest.run(raw, spark.createDataFrame([], ORDER_BATCHES_SCHEMA))
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert len(ingest.clean().inputFiles()) == 12
+    assert ingest.clean().count() == 2400

@@ -38,6 +38,9 @@ from weekcast.sources.order_lines import TYPED_COLUMNS, typed_order_lines
 
 REASONS = ["missing_code", "missing_date", "bad_date", "bad_quantity", "negative_quantity"]
 
+# Lines of one delivered file that a single task writes.
+PART_ROWS = 1_000_000
+
 FILE_LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("n_rows", T.LongType()),
@@ -116,10 +119,23 @@ def pending_files(files: DataFrame, done: DataFrame) -> list:
 
 def of_files(lines: DataFrame, ids: list) -> DataFrame:
     """The lines of the given files; None stands for lines without a file id."""
-    wanted = lines.sparkSession.createDataFrame([(i,) for i in ids], "_wanted long")
+    wanted = F.broadcast(lines.sparkSession.createDataFrame([(i,) for i in ids], "_wanted long"))
     return lines.join(wanted, F.col("batch_id").eqNullSafe(F.col("_wanted")), "left_semi")
 
 
+def loads_by_file(lines: DataFrame, files: list, part_rows: int = PART_ROWS) -> DataFrame:
+    """The distinct loads of the given files, with the lines of a file side by side.
+
+    A file lies in one partition, or in several of about ``part_rows`` lines if it
+    is larger, so a table partitioned by file gets few files of a good size.
+    """
+    parts = F.broadcast(lines.sparkSession.createDataFrame(
+        [(f["batch_id"], f["n_rows"] // part_rows + 1) for f in files], "_wanted long, _parts long"))
+    placed = lines.join(parts, F.col("batch_id").eqNullSafe(F.col("_wanted"))).select(
+        *lines.columns, F.pmod(F.xxhash64("line_id"), "_parts").alias("_part"))
+    return placed.repartition("batch_id", "_part").dropDuplicates(["line_id", "batch_id", "_part"]).drop("_part")
+
+
 def _content(files: list) -> dict:
     return {f["batch_id"]: (f["n_rows"], f["checksum"]) for f in files}
 
@@ -174,8 +190,7 @@ class FileIngest(_LoggedStore):
         return len(pending)
 
     def _load(self, files: list, raw: DataFrame) -> None:
-        loads = of_files(raw, [f["batch_id"] for f in files]).dropDuplicates(["line_id", "batch_id"])
-        labelled = loads.withColumn("reason", invalid_reason()).persist()
+        labelled = loads_by_file(raw, files).withColumn("reason", invalid_reason()).persist()
         clean = typed_order_lines(labelled.where(F.col("reason").isNull())).select(*TYPED_COLUMNS)
         quarantine = labelled.where(F.col("reason").isNotNull()).select(
             "line_id", "batch_id", "product_code", "warehouse", "product_category",
