@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from weekcast.ml import encoding, linear
+from weekcast.ml import encoding, linear, svr
 from weekcast.operators import splits
 from weekcast.plans import forecast, jobs
 from weekcast.sources import holiday_pages, tables
@@ -165,3 +165,10 @@ def test_recursive_forecast_matches_features_of_extended_history(spark, sf0001):
             [(r.product_code, r.product_category, week, r.y_pred) for r in scored],
             "product_code string, product_category string, week_end date, order_demand double")
         extended = extended.unionByName(fed.withColumn("order_demand", F.col("order_demand")))
+
+
+def test_regression_tasks_hold_a_bounded_number_of_rows(spark):
+    rows = spark.range(0, 10_000, numPartitions=1)
+    sizes = svr.spread(rows, 10_000, task_rows=1000).rdd.glom().map(len).collect()
+    assert sum(sizes) == 10_000 and max(sizes) <= 1100
+    assert svr.spread(rows, 10_000, task_rows=10_000) is rows
