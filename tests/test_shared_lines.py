@@ -31,3 +31,8 @@ def test_steps_on_held_daily_lines_do_not_shuffle_them_again(spark, tables):
         plan = step._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan.split("InMemoryRelation")[0]
     held.unpersist()
+
+
+def test_split_over_warehouses_reads_the_order_lines_once(spark, tables):
+    result = jobs.disaggregate_forecast(spark, tables)
+    assert not [f for f in result.inputFiles() if "order_lines" in f]
