@@ -213,6 +213,13 @@ def test_current_lines_latest_load_wins(spark):
     assert got == {1: (20, 0), 2: (10, 7), 3: (31, 2)}
 
 
+def test_order_lines_are_not_sorted_before_they_are_dealt(spark, sf0001):
+    from weekcast.plans import jobs, series
+    lines = series.current_lines(jobs.raw_lines(spark, sf0001))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" not in plan[plan.index("Exchange"):]
+
+
 def test_cyclic_zero_period(spark):
     df = spark.createDataFrame([(D(2010, 1, 10),)], "week_end date")
     r = features.cyclic_features(df).first()
