@@ -241,6 +241,23 @@ def test_duplicate_ranks_do_not_depend_on_range_width(spark):
     assert {r[6] for r in narrow if r[1] == "HOT"} == set(range(2, 40))
 
 
+def test_repeated_lines_are_dealt_by_line_and_by_group_only(spark, sf0001):
+    from weekcast.plans import jobs
+    plan = jobs.duplicate_rows(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_large_and_small_groups_are_ranked_alike(spark):
+    from weekcast.operators.profiling import crowded_cells, duplicate_rows
+    rows = [(i, "LARGE" if i % 3 else f"P{i % 9}", "W", None, D(2016, 1, 4), i) for i in range(90)]
+    df = spark.createDataFrame(rows, "line_id bigint, product_code string, warehouse string, "
+                                     "product_category string, order_date date, order_demand bigint")
+    assert len(crowded_cells(df, 40)) == 1
+    in_parts = sorted(tuple(r) for r in duplicate_rows(df, bucket_ids=40).collect())
+    assert in_parts == sorted(tuple(r) for r in duplicate_rows(df).collect())
+    assert len(in_parts) == 90 - 4
+
+
 def test_sample_rows_is_repeatable_across_partitionings(spark):
     from weekcast.operators.profiling import sample_rows
     rows = [(f"P{i % 7}", "W", "C", D(2016, 1, 1) + dt.timedelta(days=i), i) for i in range(200)]

@@ -83,24 +83,58 @@ def parenthesised_rows(raw: DataFrame) -> DataFrame:
         parse_quantity("order_demand").alias("order_demand"))
 
 
-# Width of the line-id ranges that split a (product, warehouse, category,
-# day) group; no ranking window ever holds more lines than this.
-RANK_BUCKET_IDS = 1 << 16
+# A (product, warehouse, category, day) group of more lines than this is ranked
+# by several tasks, in line-id ranges of as many ids.
+RANK_BUCKET_IDS = 1 << 20
+# Lines are counted by a hash of their keys, so that the counts stay a small table.
+KEY_CELLS = 1 << 16
 
 
-def duplicate_rows(current: DataFrame, bucket_ids: int = RANK_BUCKET_IDS) -> DataFrame:
+def _key_cell():
+    return F.pmod(F.xxhash64(*DAILY_KEYS), F.lit(KEY_CELLS))
+
+
+def crowded_cells(lines: DataFrame, most: int) -> list[int]:
+    """The hash cells of keys that hold more than ``most`` lines; no other cell has a group as large."""
+    cells = lines.groupBy(_key_cell().alias("cell")).agg(F.count(F.lit(1)).alias("n"))
+    return [row["cell"] for row in cells.where(F.col("n") > most).select("cell").collect()]
+
+
+def duplicate_rows(current: DataFrame, bucket_ids: int = RANK_BUCKET_IDS, loads: DataFrame | None = None) -> DataFrame:
     """Current lines ranked second or later within their (product, warehouse,
     category, day) group, ordered by ``line_id``; nulls compare equal.
 
-    One group may hold a large share of all lines, so a group is not ranked
-    in one task: lines are split by line-id range (``bucket_ids`` ids per
-    range, so at most that many lines), ranked within their range, and the
-    number of the group's lines in earlier ranges is added. Those offsets
-    come from one count per (group, range), a table far smaller than the
-    lines.
+    Groups are ranked whole after one shuffle. Only groups that may have more
+    than ``bucket_ids`` lines are ranked in parts. ``loads`` are the typed
+    loads that the current lines were chosen from: every current line is one
+    of them, so counting them finds all large groups without ranking versions.
+    """
+    lines = current.select("line_id", *DAILY_KEYS, "order_demand")
+    crowded = crowded_cells(lines if loads is None else loads, bucket_ids)
+    if not crowded:
+        return _repeats(_ranked_whole(lines))
+    in_parts = _key_cell().isin(crowded)
+    return _repeats(_ranked_whole(lines.where(~in_parts)).unionByName(_ranked_in_parts(lines.where(in_parts), bucket_ids)))
+
+
+def _repeats(ranked: DataFrame) -> DataFrame:
+    return ranked.where(F.col("occurrence") > 1).select(
+        "line_id", *DAILY_KEYS, "order_demand", F.col("occurrence").cast("bigint").alias("occurrence"), "group_lines")
+
+
+def _ranked_whole(lines: DataFrame) -> DataFrame:
+    group = Window.partitionBy(*DAILY_KEYS)
+    return lines.select("*", F.row_number().over(group.orderBy("line_id")).cast("bigint").alias("occurrence"),
+                        F.count(F.lit(1)).over(group).alias("group_lines"))
+
+
+def _ranked_in_parts(lines: DataFrame, bucket_ids: int) -> DataFrame:
+    """Rank lines within line-id ranges of ``bucket_ids`` ids, so at most that many lines,
+    and add the number of the group's lines in earlier ranges.
+
+    Those offsets come from one count per (group, range).
     """
-    bucket = F.floor(F.col("line_id") / F.lit(bucket_ids)).alias("_bucket")
-    lines = current.select("line_id", *DAILY_KEYS, "order_demand", bucket)
+    lines = lines.withColumn("_bucket", F.floor(F.col("line_id") / F.lit(bucket_ids)))
     in_bucket = Window.partitionBy(*DAILY_KEYS, "_bucket").orderBy("line_id")
     ranked = lines.withColumn("_r", F.row_number().over(in_bucket))
     counts = lines.groupBy(*DAILY_KEYS, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -112,10 +146,8 @@ def duplicate_rows(current: DataFrame, bucket_ids: int = RANK_BUCKET_IDS) -> Dat
         F.sum("_n").over(group).alias("group_lines"))
     same = [ranked[k].eqNullSafe(offsets[f"_k_{k}"]) for k in DAILY_KEYS]
     joined = ranked.join(offsets, same + [ranked["_bucket"] == offsets["_k_bucket"]])
-    result = joined.select("line_id", *DAILY_KEYS, "order_demand",
-                           (F.col("_before") + F.col("_r")).cast("bigint").alias("occurrence"),
-                           F.col("group_lines").cast("bigint").alias("group_lines"))
-    return result.where(F.col("occurrence") > 1)
+    return joined.select("line_id", *DAILY_KEYS, "order_demand", (F.col("_before") + F.col("_r")).cast("bigint").alias("occurrence"),
+                         F.col("group_lines").cast("bigint").alias("group_lines"))
 
 
 def late_arrivals(loads: DataFrame, late_days: int = LATE_DAYS,
