@@ -247,6 +247,13 @@ def test_repeated_lines_are_dealt_by_line_and_by_group_only(spark, sf0001):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_quality_report_counts_loads_after_one_shuffle(spark, sf0001):
+    from weekcast.plans import jobs
+    plan = jobs.order_quality_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "Subquery" not in plan
+
+
 def test_large_and_small_groups_are_ranked_alike(spark):
     from weekcast.operators.profiling import crowded_cells, duplicate_rows
     rows = [(i, "LARGE" if i % 3 else f"P{i % 9}", "W", None, D(2016, 1, 4), i) for i in range(90)]

@@ -192,7 +192,10 @@ def reconcile_batches(batches: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def order_quality_report(raw: DataFrame, current: DataFrame) -> DataFrame:
-    """One row counting the defects of the raw order lines."""
+    """One row counting the defects of the raw order lines.
+
+    Rows are dealt by line once; copies and corrections are both counted there.
+    """
     blank_end = (F.col("product_code").rlike(r"\s$") | F.col("warehouse").rlike(r"\s$")
                  | F.col("product_category").rlike(r"\s$"))
     quantity = parse_quantity("order_demand")
@@ -204,21 +207,18 @@ def order_quality_report(raw: DataFrame, current: DataFrame) -> DataFrame:
         F.count_if(quantity < 0).alias("negative_quantities"),
         F.count_if(F.coalesce(blank_end, F.lit(False))).alias("trailing_blank_codes"),
     )
-    loads = raw.groupBy("line_id", "batch_id").agg(F.count(F.lit(1)).alias("_rows"))
+    by_line = raw.select("line_id", "batch_id").repartition("line_id")
+    loads = by_line.groupBy("line_id", "batch_id").agg(F.count(F.lit(1)).alias("_rows"))
     per_line = loads.groupBy("line_id").agg(F.count(F.lit(1)).alias("_batches"),
                                             F.sum(F.col("_rows") - 1).alias("_copies"))
     load_counts = per_line.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("copy_rows"),
         F.count_if(F.col("_batches") > 1).alias("corrected_lines"))
-    repeated = duplicate_rows(current).agg(F.count(F.lit(1)).alias("repeated_keys"))
-    return raw_counts.select(
-        "rows",
-        load_counts.select("copy_rows").scalar().alias("copy_rows"),
-        load_counts.select("corrected_lines").scalar().alias("corrected_lines"),
-        "null_dates", "parenthesised", "bad_quantities", "negative_quantities",
-        repeated.select("repeated_keys").scalar().alias("repeated_keys"),
-        "trailing_blank_codes",
-    )
+    dated = raw.withColumn("order_date", parse_order_date("order_date"))
+    repeated = duplicate_rows(current, loads=dated).agg(F.count(F.lit(1)).alias("repeated_keys"))
+    return raw_counts.crossJoin(load_counts).crossJoin(repeated).select(
+        "rows", "copy_rows", "corrected_lines", "null_dates", "parenthesised", "bad_quantities", "negative_quantities",
+        "repeated_keys", "trailing_blank_codes")
 
 
 # A theta sketch of 2**15 entries is exact up to that many values and about
