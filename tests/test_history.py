@@ -50,3 +50,10 @@ def test_states_of_demand(spark):
         weekly = weeks.weekly_demand(cleaning.merge_duplicates(lines))
         columns = weekly.columns
         assert sorted(map(tuple, known.select(*columns).collect())) == sorted(map(tuple, weekly.collect()))
+
+
+def test_states_of_demand_come_from_one_ranking_of_loads(spark):
+    loads = spark.createDataFrame([(1, 1, "p", "w", "c", _week(0), 5, dt.datetime(2015, 6, 1))], LOADS)
+    plan = history.demand_states(loads)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(line_id") == 1
+    assert "SortAggregate" not in plan

@@ -68,12 +68,14 @@ def demand_states(loads: DataFrame, start: str = SERIES_START) -> DataFrame:
     ``loads`` are the typed order lines of all files. A load counts from its
     ``loaded_at`` until the next load of its line, which may move the line, change it
     or remove it. The states known at a time are the weekly demand over the loads up
-    to then; a week without counted lines has no state.
+    to then; a week without counted lines has no state. Copies of a load are replaced at
+    the time they came, so only the last of them counts.
     """
-    versions = loads.dropDuplicates(["line_id", "batch_id"])
+    known = loads.select("line_id", "batch_id", "loaded_at", *SERIES, week_end("order_date").alias("week_end"),
+                         F.when(_counts(start), F.col("order_demand")).alias("order_demand"))
     ranked = Window.partitionBy("line_id").orderBy("loaded_at", "batch_id")
-    periods = versions.withColumn("_until", F.lead("loaded_at").over(ranked)).where("_until is null or _until > loaded_at")
-    counted = _counted(periods, start)
+    periods = known.withColumn("_until", F.lead("loaded_at").over(ranked)).where("_until is null or _until > loaded_at")
+    counted = periods.where("order_demand is not null")
     events = counted.select(*SERIES, "week_end", F.inline(F.array(
         F.struct(F.col("loaded_at").alias("known_from"), F.col("order_demand").alias("_demand"), F.lit(1).alias("_lines")),
         F.struct(F.col("_until").alias("known_from"), (-F.col("order_demand")).alias("_demand"), F.lit(-1).alias("_lines")))))
@@ -87,7 +89,7 @@ def demand_states(loads: DataFrame, start: str = SERIES_START) -> DataFrame:
         *keys, "known_from", "known_to", "order_demand")
 
 
-def _counted(loads: DataFrame, start: str) -> DataFrame:
-    """The loads that weekly demand counts, with their week."""
-    kept = loads.where(F.col("order_date") >= F.lit(start).cast("date")).withColumn("week_end", week_end("order_date"))
-    return kept.where("product_code is not null and warehouse is not null and product_category is not null and order_demand >= 0")
+def _counts(start: str):
+    """Whether weekly demand counts a load."""
+    valid = F.expr("product_code is not null and warehouse is not null and product_category is not null and order_demand >= 0")
+    return valid & (F.col("order_date") >= F.lit(start).cast("date"))
