@@ -181,11 +181,12 @@ def _open_buckets(signed: DataFrame, components: DataFrame) -> DataFrame:
     """Members of the buckets that still hold several classes, dealt to blocks."""
     texts = signed.where("keys is not null").groupBy("node").agg(F.first("keys").alias("keys"), F.first("prints").alias("prints"))
     members = texts.join(components, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"), "keys", "prints", F.posexplode("keys").alias("band", "key"))
+        "node", F.coalesce("component", "node").alias("component"), F.posexplode("keys").alias("band", "key"))
     several = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     # The two members of a bucket of two have been compared.
     open_ = members.join(several.where("n > 2 and low != high").select("key", F.ceil(F.col("n") / _BLOCK_TEXTS).alias("blocks")), "key")
-    return open_.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    # Only these members need their samples again.
+    return open_.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).join(texts, "node")
 
 
 def _block_pairs(placed: DataFrame) -> DataFrame:
@@ -201,12 +202,13 @@ def _late_links(signed: DataFrame, components: DataFrame, texts: DataFrame, rari
     """
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [_worth_comparing(batch.column("band")[i].as_py(), batch.column("members")[i].values) for i in range(batch.num_rows)]
-            kept = [i for i, found in enumerate(pairs) if found]
-            rows = [sorted({m for _, *pair in pairs[i] for m in pair}) for i in kept]
-            nodes = [batch.column("members")[i].values.field("node").take(pa.array(r)).to_pylist() for i, r in zip(kept, rows, strict=True)]
-            yield pa.record_batch([*(batch.column(c).take(pa.array(kept, pa.int64())) for c in row), pa.array(nodes, pa.list_(pa.binary()))],
-                                  names=[*row, "nodes"])
+            for i in range(batch.num_rows):
+                members = batch.column("members")[i].values
+                involved = np.unique(_worth_comparing(batch.column("band")[i].as_py(), members))
+                if len(involved):
+                    nodes = members.field("node").take(pa.array(involved)).to_pylist()
+                    yield pa.record_batch([*(batch.column(c).slice(i, 1) for c in row), pa.array([nodes], pa.list_(pa.binary()))],
+                                          names=[*row, "nodes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,28 +228,34 @@ def _classes(members: pa.StructArray) -> np.ndarray:
     return members.field("component").dictionary_encode().indices.to_numpy().copy()
 
 
-def _worth_comparing(band: int, members: pa.StructArray) -> list[tuple[float, int, int]]:
-    """Pairs of different classes that may be similar, the likeliest first; each pair in its first shared band only."""
+def _worth_comparing(band: int, members: pa.StructArray) -> np.ndarray:
+    """Pairs of different classes that may be similar, one a row, the likeliest first; each pair in its first shared band only.
+
+    A crowd has millions of them, so they stay in arrays.
+    """
     keys = members.field("keys").flatten().to_numpy().reshape(len(members), BANDS)
     prints = np.frombuffer(b"".join(members.field("prints").to_pylist()), dtype=np.uint8).reshape(len(members), -1)
-    blocks, classes, pairs = members.field("block").to_numpy(), _classes(members), []
+    blocks, classes = members.field("block").to_numpy(), _classes(members)
+    likeness, pairs = [np.empty(0, dtype=np.float32)], [np.empty((0, 2), dtype=np.int32)]
     for i in range(len(members) - 1):
         rest = slice(i + 1, None)
-        alike = (prints[rest] == prints[i]).mean(axis=1)
+        alike = (prints[rest] == prints[i]).mean(axis=1, dtype=np.float32)
         apart = (blocks[rest] != blocks[i]) | (blocks.min() == blocks.max())
         first = (keys[rest] == keys[i]).argmax(axis=1) == band
-        pairs += [(-alike[j], i, i + 1 + j) for j in np.flatnonzero((classes[rest] != classes[i]) & apart & first & (alike >= _WORTH_COMPARING))]
-    return sorted(pairs)
+        found = np.flatnonzero((classes[rest] != classes[i]) & apart & first & (alike >= _WORTH_COMPARING))
+        likeness.append(alike[found])
+        pairs.append(np.stack([np.full(len(found), i), i + 1 + found], axis=1).astype(np.int32))
+    return np.concatenate(pairs)[np.argsort(-np.concatenate(likeness), kind="stable")]
 
 
 def _links_between(band: int, members: pa.StructArray, rarity: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
     """Pairs of classes that a link between a row's members joins."""
     classes, names, found = _classes(members), members.field("component"), {}
-    for _, i, j in _worth_comparing(band, members):
+    for i, j in _worth_comparing(band, members):
         if classes[i] != classes[j]:
             for k in (i, j):
                 if k not in found:
-                    found[k] = weighted(next(_document_shingles(members.field("text").slice(k, 1))), rarity)
+                    found[k] = weighted(next(_document_shingles(members.field("text").slice(int(k), 1))), rarity)
             if weighted_jaccard(found[i], found[j]) >= SIMILARITY:
                 classes[classes == classes[j]] = classes[i]
                 yield names[i].as_py(), names[j].as_py()
@@ -290,12 +298,14 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """
     placed = near_copy_classes(docs)
     first = (placed.where("doc_id <=> class_id").groupBy("class_id", F.when(F.col("class_id").isNull(), F.col("node")))
-             .agg(F.min("node").alias("node")).select(F.col("class_id").alias("kept_id"), F.col("node").alias("kept_node")))
+             .agg(F.min("node").alias("node")).select(F.struct(F.col("class_id").alias("doc_id"), "node").alias("kept")))
     return _keep(docs, first)
 
 
 def _keep(docs: DataFrame, first: DataFrame) -> DataFrame:
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("kept_id"), _node().alias("kept_node"))
-    matched = rows.join(first.hint("shuffle_merge"), (rows.kept_id.eqNullSafe(first.kept_id))
-                        & (rows.kept_node == first.kept_node), "left_semi")
-    return matched.dropDuplicates(["kept_id", "kept_node"]).select("row.*")
+    """The rows whose id and text are in ``first``, each once.
+
+    Both lie in one struct, whose null fields are equal, so that the join and the removal of repeats share one shuffle of the texts.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", _node().alias("node")).alias("kept"))
+    return rows.join(first.hint("shuffle_merge"), "kept", "left_semi").dropDuplicates(["kept"]).select("row.*")
