@@ -49,6 +49,28 @@ def test_models_of_groups(spark, groups):
     assert abs((large.y - large.p).mean()) < 1e-3
 
 
+def test_tasks_receive_few_factors_at_once(spark, monkeypatch):
+    """2,000 factors of 30 x 30 values are 14 MB; a task reads them in smaller parts."""
+    combine = factors._combine
+
+    def checked(width):
+        inner = combine(width)
+
+        def run(batches):
+            def small():
+                for batch in batches:
+                    assert batch.nbytes < 5_000_000, batch.nbytes
+                    yield batch
+            return inner(small())
+        return run
+
+    monkeypatch.setattr(factors, "_combine", checked)
+    columns = [f"x{i}" for i in range(29)]
+    rows = spark.range(2000 * 40).select((F.col("id") % 2000).alias("name"), *(F.rand(i).alias(c) for i, c in enumerate(columns)))
+    models = factors.fitted_models(factors.grouped_factors(rows, columns, F.col("name")), 30)
+    assert [tuple(r) for r in models.groupBy("rows").count().collect()] == [(40, 2000)]
+
+
 def test_factors_without_rows(spark):
     empty = spark.createDataFrame([], "x double, y double")
     assert len(factors.factor_of(empty, ["x", "y"])) == 0

@@ -59,17 +59,28 @@ def _combine(width: int):
     return combine
 
 
+def _row_by_row(factors: DataFrame, width: int) -> DataFrame:
+    """Each row of the factors by itself, in order: Spark hands Python thousands of rows at once, too many for whole factors."""
+    starts = F.sequence(F.lit(1), F.size("factor"), F.lit(width))
+    return factors.select("group", F.explode(F.transform(starts, lambda at: F.slice("factor", at, width))).alias("factor"))
+
+
 def combined_factors(parts: DataFrame, width: int) -> DataFrame:
     """One row per group from (group, factor) rows, each with one or more rows of ``width`` values."""
-    schema = f"group {parts.schema['group'].dataType.simpleString()}, factor array<double>"
-    in_tasks = parts.select("group", "factor").mapInArrow(_combine(width), schema)
-    return in_tasks.repartition("group").sortWithinPartitions("group").mapInArrow(_combine(width), schema)
+    return _factors_of_rows(_row_by_row(parts, width), width)
+
+
+def _factors_of_rows(rows: DataFrame, width: int) -> DataFrame:
+    schema = f"group {rows.schema['group'].dataType.simpleString()}, factor array<double>"
+    in_tasks = rows.select("group", "factor").mapInArrow(_combine(width), schema)
+    dealt = in_tasks.repartition("group").sortWithinPartitions("group")
+    return _row_by_row(dealt, width).mapInArrow(_combine(width), schema)
 
 
 def grouped_factors(rows: DataFrame, columns: Sequence[str], group: Column) -> DataFrame:
     """(group, factor): the factor of (1, columns) over the rows of each group; ``group`` is never null."""
     values = F.array(F.lit(1.0), *(F.col(f"`{c}`").cast("double") for c in columns))
-    return combined_factors(rows.select(group.alias("group"), values.alias("factor")), len(columns) + 1)
+    return _factors_of_rows(rows.select(group.alias("group"), values.alias("factor")), len(columns) + 1)
 
 
 def factor_of(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
@@ -132,15 +143,17 @@ def fit(factor: np.ndarray, inputs: np.ndarray | None = None) -> Fit:
 
 def fitted_models(factors: DataFrame, width: int) -> DataFrame:
     """(group, rows, means, slopes, weights, intercept): a model for each group, fitted where its factor is."""
+    whole = _combine(width)
+
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in whole(batches):
             fits = [fit(as_factor(f.values.to_numpy(), width)) for f in batch.column("factor")]
             columns = zip(*fits, strict=True) if fits else [()] * len(Fit._fields)
             yield pa.record_batch([batch.column("group"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
                                   names=["group", *Fit._fields])
 
     types = [pa.int64(), *[pa.list_(pa.float64())] * 3, pa.float64()]
-    return factors.mapInArrow(solve, f"group {factors.schema['group'].dataType.simpleString()}, {MODEL_SCHEMA}")
+    return _row_by_row(factors, width).mapInArrow(solve, f"group {factors.schema['group'].dataType.simpleString()}, {MODEL_SCHEMA}")
 
 
 def inputs_array(columns: Sequence[str]) -> Column:
